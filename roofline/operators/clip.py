@@ -19,11 +19,6 @@ from pyspark.sql.functions import pandas_udf
 from roofline.functions import geometry as G
 from roofline.functions import polygon as P
 
-CLIP_RESULT = T.StructType([
-    T.StructField("area", T.DoubleType()),
-    T.StructField("full_area", T.DoubleType()),
-    T.StructField("geom", G.MPOLY_TYPE),
-])
 PAIR_RESULT = T.StructType([
     T.StructField("area", T.DoubleType()), T.StructField("geom", G.MPOLY_TYPE)
 ])
@@ -42,23 +37,6 @@ def _subject(s) -> list:
     return P.polygons_from_flat(s["xs"], s["ys"], s["ring_sizes"], s["poly_rings"])
 
 
-@pandas_udf(CLIP_RESULT)
-def _clip_udf(subject: pd.DataFrame, mask: pd.DataFrame) -> pd.DataFrame:
-    areas, fulls, geoms = [], [], []
-    for k in range(len(subject)):
-        subj = _subject(subject.iloc[k])
-        m = mask.iloc[k]
-        e = np.column_stack(
-            [np.asarray(m["x1"], float), np.asarray(m["y1"], float),
-             np.asarray(m["x2"], float), np.asarray(m["y2"], float)]
-        )
-        polys, a = P.intersect_edges(subj, e, np.asarray(m["part"], dtype=int))
-        areas.append(a)
-        fulls.append(P.geometry_area(subj))
-        geoms.append(_to_mpoly(polys))
-    return pd.DataFrame({"area": areas, "full_area": fulls, "geom": geoms})
-
-
 @pandas_udf(PAIR_RESULT)
 def _intersection_udf(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
     areas, geoms = [], []
@@ -79,7 +57,6 @@ def _touches_udf(a: pd.DataFrame, b: pd.DataFrame) -> pd.Series:
 # The kernels are deterministic, but marking them otherwise keeps the
 # optimizer from inlining them into filters or conditional expressions,
 # where Python functions cannot be evaluated.
-_clip_udf = _clip_udf.asNondeterministic()
 _intersection_udf = _intersection_udf.asNondeterministic()
 _touches_udf = _touches_udf.asNondeterministic()
 
@@ -132,29 +109,72 @@ def _band_edges(mask: Column, ymin: Column, ymax: Column) -> Column:
     return F.struct(*[field(f) for f in ("x1", "y1", "x2", "y2", "part")])
 
 
+_KERNEL_IN = ("_xs", "_ys", "_rs", "_pr", "_ex1", "_ey1", "_ex2", "_ey2", "_ep")
+_KERNEL_OUT = T.StructType([
+    T.StructField("_area", T.DoubleType()),
+    T.StructField("_full", T.DoubleType()),
+    T.StructField("_cg", G.MPOLY_TYPE),
+])
+
+
+def _clip_partition(batches):
+    """``mapInPandas`` body: clip each footprint of a batch against its mask band."""
+    for pdf in batches:
+        areas, fulls, geoms = [], [], []
+        for xs, ys, rs, pr, x1, y1, x2, y2, ep in zip(*(pdf[c] for c in _KERNEL_IN)):
+            subj = P.polygons_from_flat(xs, ys, rs, pr)
+            e = np.column_stack([
+                np.asarray(x1, float), np.asarray(y1, float),
+                np.asarray(x2, float), np.asarray(y2, float),
+            ])
+            polys, a = P.intersect_edges(subj, e, np.asarray(ep, dtype=int))
+            areas.append(a)
+            fulls.append(P.geometry_area(subj))
+            geoms.append(_to_mpoly(polys))
+        out = pdf.drop(columns=list(_KERNEL_IN))
+        out["_area"] = areas
+        out["_full"] = fulls
+        out["_cg"] = geoms
+        yield out
+
+
 def clip_to_mask(df: DataFrame, geom: str = "geom", mask: str = "mask",
                  mask_box: str = "mask_box", keep_outside: bool = True) -> DataFrame:
     """Add ``relation``, ``area``, ``full_area`` and ``clip_geom`` columns.
 
     ``relation`` is 'inside' (wholly within the mask, edge contact allowed),
     'outside' (zero-area intersection) or 'straddles'. Only rows whose box
-    meets the mask box reach the polygon kernel; with ``keep_outside=False``
-    the others are dropped instead of being reported as 'outside'.
+    meets the mask box reach the polygon kernel (``mapInPandas``, Arrow
+    batches, one pass per partition); with ``keep_outside=False`` the others
+    are dropped instead of being reported as 'outside'. The mask itself is not
+    shipped to the kernel, only the mask edges in the footprint's y-band.
     """
     d = df.withColumn("_fb", G.bounds(geom))
     near = F.coalesce(G.bbox_intersects("_fb", mask_box), F.lit(False))
-    out = d.filter(near).withColumn(
-        "_r",
-        _clip_udf(
-            G.polygons_flat(geom),
-            _band_edges(F.col(mask), F.col("_fb.ymin"), F.col("_fb.ymax")),
-        ),
+    keep = [c for c in d.columns if c not in (mask, mask_box, "_fb")]
+    flat = G.polygons_flat(geom)
+    band = _band_edges(F.col(mask), F.col("_fb.ymin"), F.col("_fb.ymax"))
+    kin = d.filter(near).select(
+        *keep,
+        flat["xs"].alias("_xs"), flat["ys"].alias("_ys"),
+        flat["ring_sizes"].alias("_rs"), flat["poly_rings"].alias("_pr"),
+        band["x1"].alias("_ex1"), band["y1"].alias("_ey1"),
+        band["x2"].alias("_ex2"), band["y2"].alias("_ey2"), band["part"].alias("_ep"),
+    )
+    out_schema = T.StructType(
+        [f for f in d.schema.fields if f.name in keep] + list(_KERNEL_OUT.fields)
     )
+    out = kin.mapInPandas(_clip_partition, out_schema)
     if keep_outside:
-        far = d.filter(~near).withColumn("_r", F.lit(None).cast(CLIP_RESULT))
+        far = d.filter(~near).select(
+            *keep,
+            F.lit(None).cast("double").alias("_area"),
+            F.lit(None).cast("double").alias("_full"),
+            F.lit(None).cast(G.MPOLY).alias("_cg"),
+        )
         out = out.unionByName(far)
-    full = F.coalesce(F.col("_r.full_area"), G.area(geom))
-    a = F.coalesce(F.col("_r.area"), F.lit(0.0))
+    full = F.coalesce(F.col("_full"), G.area(geom))
+    a = F.coalesce(F.col("_area"), F.lit(0.0))
     tol = F.lit(P.AREA_EPS) + F.lit(REL_AREA_TOL) * F.abs(full)
     relation = (
         F.when(a <= P.AREA_EPS, F.lit("outside"))
@@ -165,6 +185,6 @@ def clip_to_mask(df: DataFrame, geom: str = "geom", mask: str = "mask",
         out.withColumn("relation", relation)
         .withColumn("area", a)
         .withColumn("full_area", full)
-        .withColumn("clip_geom", F.col("_r.geom"))
-        .drop("_fb", "_r")
+        .withColumn("clip_geom", F.col("_cg"))
+        .drop("_area", "_full", "_cg")
     )

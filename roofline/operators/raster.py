@@ -225,3 +225,46 @@ def resample(raster_meta: DataFrame, raster_line: DataFrame, factor: int = 2) ->
         F.when(F.col("n") > 0, F.col("s") / F.col("n")).alias("v"),
         F.col("n").cast("int").alias("n"),
     )
+
+
+# The same results stated in plain SQL (DuckDB dialect), used by the tests as
+# an independent statement of what the functions return.
+PAIR_CHECK_SQL = """
+WITH names AS (SELECT DISTINCT nl_name FROM manifest),
+     s AS (SELECT * FROM raster_meta WHERE coverage = 'dsm_05m'),
+     t AS (SELECT * FROM raster_meta WHERE coverage = 'dtm_05m')
+SELECT n.nl_name,
+       EXISTS (SELECT 1 FROM s WHERE s.nl_name = n.nl_name) AS has_dsm,
+       EXISTS (SELECT 1 FROM t WHERE t.nl_name = n.nl_name) AS has_dtm,
+       EXISTS (SELECT 1 FROM s JOIN t USING (nl_name)
+               WHERE s.nl_name = n.nl_name AND s.n_rows = t.n_rows
+                 AND s.n_cols = t.n_cols) AS same_shape,
+       EXISTS (SELECT 1 FROM s JOIN t USING (nl_name)
+               WHERE s.nl_name = n.nl_name AND s.origin_x = t.origin_x
+                 AND s.origin_y = t.origin_y AND s.px_w = t.px_w
+                 AND s.px_h = t.px_h) AS same_transform,
+       EXISTS (SELECT 1 FROM s WHERE s.nl_name = n.nl_name)
+         AND EXISTS (SELECT 1 FROM t WHERE t.nl_name = n.nl_name)
+         AND EXISTS (SELECT 1 FROM s JOIN t USING (nl_name)
+                     WHERE s.nl_name = n.nl_name AND s.n_rows = t.n_rows
+                       AND s.n_cols = t.n_cols) AS ready
+FROM names n
+"""
+
+NODATA_COUNTS_SQL = """
+WITH m AS (SELECT DISTINCT nl_name, coverage, nodata FROM raster_meta),
+     l AS (SELECT nl_name, coverage, vals FROM raster_line),
+     c AS (SELECT l.nl_name, l.coverage, m.nodata, unnest(l.vals) AS v
+           FROM l JOIN m USING (nl_name, coverage))
+SELECT nl_name, coverage,
+       count(*) AS n_cells,
+       count(*) FILTER (WHERE isnan(v)) AS n_nan,
+       count(*) FILTER (WHERE nodata IS NOT NULL AND NOT isnan(v)
+                          AND v = CAST(nodata AS FLOAT)) AS n_nodata,
+       count(*) FILTER (WHERE NOT isnan(v) AND abs(v) > 1e30) AS n_huge,
+       min(v) FILTER (WHERE NOT isnan(v)
+                        AND (nodata IS NULL OR v <> CAST(nodata AS FLOAT))) AS min_valid,
+       max(v) FILTER (WHERE NOT isnan(v)
+                        AND (nodata IS NULL OR v <> CAST(nodata AS FLOAT))) AS max_valid
+FROM c GROUP BY nl_name, coverage
+"""

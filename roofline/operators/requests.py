@@ -140,3 +140,27 @@ def outline_centroids(outl: DataFrame) -> DataFrame:
     return c.join(centre, "request_id").select(
         "request_id", "bu_code", "cx", "cy", "centre_x", "centre_y"
     )
+
+
+# The same results stated in plain SQL (DuckDB dialect, byte-order strings),
+# used by the tests as an independent statement of what the functions return.
+MUNICIPALITIES_SQL = """
+SELECT gm_naam,
+       CAST(row_number() OVER (ORDER BY gm_naam) AS INTEGER) AS position,
+       n_neighbourhoods
+FROM (SELECT gm_naam, count(DISTINCT bu_naam) AS n_neighbourhoods
+      FROM registry GROUP BY gm_naam)
+"""
+
+NEIGHBOURHOOD_LIST_SQL = """
+SELECT gm_naam, bu_naam,
+       CAST(row_number() OVER (PARTITION BY gm_naam ORDER BY bu_naam) AS INTEGER) AS position
+FROM (SELECT DISTINCT gm_naam, bu_naam FROM registry WHERE bu_naam IS NOT NULL)
+"""
+
+MISSING_BOUNDARIES_SQL = """
+SELECT r.bu_code, min(r.gm_naam) AS gm_naam
+FROM registry r
+WHERE NOT EXISTS (SELECT 1 FROM boundary b WHERE b.bu_code = r.bu_code)
+GROUP BY r.bu_code
+"""

@@ -84,18 +84,54 @@ def centre_sheet(centres: DataFrame, sheet: DataFrame) -> DataFrame:
     )
 
 
+def is_box(geom, box) -> Column:
+    """Whether a geometry is one axis-aligned rectangle without holes.
+
+    A single simple ring whose area equals that of its bounding box fills the
+    box, so it is the box itself.
+    """
+    g = G.col(geom)
+    b = G.col(box)
+    box_area = (b["xmax"] - b["xmin"]) * (b["ymax"] - b["ymin"])
+    return (
+        (F.size(g) == 1)
+        & (F.size(g[0]) == 1)
+        & (F.abs(G.area(g) - box_area) <= F.lit(1e-9) * F.greatest(box_area, F.lit(1.0)))
+    )
+
+
+def boxes_touch(a, b) -> Column:
+    """Closed boxes meet while their interiors do not overlap (corners count)."""
+    a, b = G.col(a), G.col(b)
+    w = F.least(a["xmax"], b["xmax"]) - F.greatest(a["xmin"], b["xmin"])
+    h = F.least(a["ymax"], b["ymax"]) - F.greatest(a["ymin"], b["ymin"])
+    return (w >= 0) & (h >= 0) & ((w == 0) | (h == 0))
+
+
 def touching(sheet: DataFrame) -> DataFrame:
-    """Ordered pairs of different sheets whose boundaries meet, interiors apart."""
-    a = sheet.select(
-        F.col("kaartblad_nr").alias("a_nr"), F.col("geom").alias("a_geom"),
-        G.bounds("geom").alias("a_box"),
+    """Ordered pairs of different sheets whose boundaries meet, interiors apart.
+
+    Candidate pairs come from a grid join on the sheet boxes. Pairs of two
+    axis-aligned rectangles (the usual map tile) are decided exactly by their
+    boxes; any other pair goes through the polygon kernel.
+    """
+    def side(p):
+        return sheet.select(
+            F.col("kaartblad_nr").alias(f"{p}_nr"), F.col("geom").alias(f"{p}_geom"),
+            G.bounds("geom").alias(f"{p}_box"),
+        ).withColumn(f"{p}_rect", is_box(f"{p}_geom", f"{p}_box"))
+
+    pairs = box_pairs(side("a"), side("b"), "a_box", "b_box", SHEET_CELL).filter(
+        F.col("a_nr") < F.col("b_nr")
     )
-    b = sheet.select(
-        F.col("kaartblad_nr").alias("b_nr"), F.col("geom").alias("b_geom"),
-        G.bounds("geom").alias("b_box"),
+    rect = F.col("a_rect") & F.col("b_rect")
+    by_box = pairs.filter(rect & boxes_touch("a_box", "b_box")).select("a_nr", "b_nr")
+    by_kernel = (
+        pairs.filter(~rect)
+        .filter(C.touches("a_geom", "b_geom"))
+        .select("a_nr", "b_nr")
     )
-    pairs = box_pairs(a, b, "a_box", "b_box", SHEET_CELL).filter(F.col("a_nr") < F.col("b_nr"))
-    t = pairs.filter(C.touches("a_geom", "b_geom")).select("a_nr", "b_nr")
+    t = by_box.unionByName(by_kernel)
     both = t.unionByName(t.select(F.col("b_nr").alias("a_nr"), F.col("a_nr").alias("b_nr")))
     return both.select(F.col("a_nr").alias("kaartblad_nr"), F.col("b_nr").alias("neighbour"))
 

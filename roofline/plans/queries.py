@@ -507,3 +507,24 @@ def map_centre(spark: SparkSession, folder: str) -> DataFrame:
     ).distinct()
     m = pts.groupBy("nl_name").agg(F.avg("x").alias("centre_lon"), F.avg("y").alias("centre_lat"))
     return n.join(m, "nl_name", "left").select("nl_name", "centre_lon", "centre_lat", "n_footprints")
+
+
+# Results of the simpler queries stated in plain SQL (DuckDB dialect), used by
+# the tests as an independent statement of what the functions return.
+MANIFEST_NAMES_SQL = """
+SELECT nl_name, count(*) AS n_lines FROM manifest GROUP BY nl_name
+"""
+
+FOOTPRINTS_PER_SHEET_SQL = """
+SELECT sheet, count(*) AS n_rows, count(DISTINCT identificatie) AS n_buildings,
+       count(*) FILTER (WHERE dd_h_dak_m IS NULL) AS n_null_roof,
+       count(*) FILTER (WHERE h_maaiveld IS NULL) AS n_null_ground
+FROM building GROUP BY sheet
+"""
+
+FOOTPRINT_REPEATS_SQL = """
+SELECT identificatie, count(*) AS n_rows, list_sort(list_distinct(list(sheet))) AS sheets,
+       count(DISTINCT geom) = 1 AS same_geometry
+FROM building WHERE trim(identificatie) <> ''
+GROUP BY identificatie HAVING count(*) > 1
+"""

@@ -150,17 +150,34 @@ class Workflow:
         """Gathered footprints of each name's lowest request."""
         return self.name_request.join(self.buildings, "request_id")
 
-    @cached_property
-    def clipped(self) -> DataFrame:
-        """Footprints cut to their name's outline union (area > 0)."""
-        b = self._in_outline_crs(self.name_buildings.join(self.masks, "request_id"))
+    def clipped_for(self, names: DataFrame | None = None) -> DataFrame:
+        """Footprints cut to their name's outline union (area > 0).
+
+        ``names`` (column ``nl_name``) limits the work to some names.
+        """
+        nb = self.name_buildings
+        if names is not None:
+            nb = nb.join(names.select("nl_name"), "nl_name", "left_semi")
+        b = self._in_outline_crs(nb.join(self.masks, "request_id"))
         c = C.clip_to_mask(b, keep_outside=False).filter(F.col("relation") != "outside")
         geom = F.when(F.col("relation") == "inside", F.col("geom")).otherwise(F.col("clip_geom"))
-        out = c.select(
+        return c.select(
             *KEYS, "request_id", "bouwjaar", "dd_h_dak_m", "h_maaiveld", "area",
             "full_area", geom.alias("geom"), "srid", "o_srid",
         )
-        return self._keep(out)
+
+    @cached_property
+    def clipped(self) -> DataFrame:
+        """Clipped footprints of every name, materialised once per workflow."""
+        return self._keep(self.clipped_for())
+
+    def use_clipped(self, clipped: DataFrame) -> None:
+        """Use already written clipped footprints instead of clipping again."""
+        self.__dict__["clipped"] = clipped
+
+    def restrict_names(self, names: DataFrame) -> None:
+        """Limit the raster and estimate stages to ``names`` (``nl_name``)."""
+        self.__dict__["chm_names"] = names.select("nl_name")
 
     @cached_property
     def truths(self) -> DataFrame:
