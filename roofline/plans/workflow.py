@@ -6,9 +6,11 @@ clipped footprints; manifest names -> raster checks -> filled terrain ->
 height raster -> zonal means -> evaluation. Stages are built on first use, so
 a query only plans what it needs, and Catalyst sees the whole chain at once.
 
-The polygon kernel's output (clipped footprints) is materialised with a
-reliable checkpoint in the session's checkpoint folder: it feeds several
-branches of the same plan and would otherwise run once per branch.
+Small stages that feed several branches of the same plan (parsed requests,
+selected codes, request names, outlines, sheet contacts and matched sheets)
+and the polygon kernel's output (clipped footprints) are materialised with a
+reliable checkpoint in the session's checkpoint folder; otherwise every
+branch would recompute them, multiplying the stages of one query.
 """
 
 from __future__ import annotations
@@ -55,7 +57,7 @@ class Workflow:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return RQ.parse_picks(self.t.request, self.t.registry)
+        return self._keep(RQ.parse_picks(self.t.request, self.t.registry))
 
     @cached_property
     def picked(self) -> DataFrame:
@@ -63,15 +65,15 @@ class Workflow:
 
     @cached_property
     def selected(self) -> DataFrame:
-        return RQ.selected_codes(self.picked, self.t.registry)
+        return self._keep(RQ.selected_codes(self.picked, self.t.registry))
 
     @cached_property
     def request_names(self) -> DataFrame:
-        return RQ.request_names(self.parsed, self.picked)
+        return self._keep(RQ.request_names(self.parsed, self.picked))
 
     @cached_property
     def outlines(self) -> DataFrame:
-        return RQ.outlines(self.selected, self.t.boundary)
+        return self._keep(RQ.outlines(self.selected, self.t.boundary))
 
     @cached_property
     def bounds(self) -> DataFrame:
@@ -108,12 +110,14 @@ class Workflow:
 
     @cached_property
     def touching(self) -> DataFrame:
-        return SH.touching(self.t.sheet)
+        return self._keep(SH.touching(self.t.sheet))
 
     @cached_property
     def matched(self) -> DataFrame:
         with_outlines = self.outlines.select("request_id").distinct()
-        return SH.match(with_outlines, self.first_match, self.centre_sheet, self.touching)
+        return self._keep(
+            SH.match(with_outlines, self.first_match, self.centre_sheet, self.touching)
+        )
 
     @cached_property
     def buildings(self) -> DataFrame:
