@@ -164,3 +164,57 @@ FROM registry r
 WHERE NOT EXISTS (SELECT 1 FROM boundary b WHERE b.bu_code = r.bu_code)
 GROUP BY r.bu_code
 """
+
+PARSE_PICKS_SQL = r"""
+WITH known AS (SELECT gm_naam, count(DISTINCT bu_naam) AS n FROM registry GROUP BY gm_naam),
+t AS (
+  SELECT q.request_id, k.n,
+         regexp_replace(q.picks, '^\s+|\s+$', '', 'g') AS p
+  FROM request q LEFT JOIN known k USING (gm_naam)),
+r AS (
+  SELECT request_id, n,
+         CASE WHEN p = '' THEN []::VARCHAR[] ELSE regexp_split_to_array(p, '\s+') END AS tok
+  FROM t),
+c AS (
+  SELECT *,
+         CASE WHEN n IS NULL THEN 'unknown_municipality'
+              WHEN NOT coalesce(list_bool_and(list_transform(
+                     tok, lambda x: regexp_full_match(x, '[+-]?[0-9]+'))), true) THEN 'not_a_number'
+              WHEN len(tok) = 0 THEN 'empty'
+              WHEN NOT list_bool_and(list_transform(
+                     tok, lambda x: coalesce(TRY_CAST(x AS INTEGER) BETWEEN 1 AND n, false)))
+                THEN 'out_of_range'
+         END AS reason
+  FROM r)
+SELECT request_id, reason IS NULL AS valid,
+       CASE WHEN reason IS NULL THEN list_transform(tok, lambda x: CAST(x AS INTEGER)) END AS positions,
+       reason
+FROM c
+"""
+
+REQUEST_NAME_SQL = r"""
+WITH names AS (
+  SELECT gm_naam, bu_naam,
+         row_number() OVER (PARTITION BY gm_naam ORDER BY bu_naam) AS position
+  FROM (SELECT DISTINCT gm_naam, bu_naam FROM registry WHERE bu_naam IS NOT NULL)),
+known AS (SELECT gm_naam, count(DISTINCT bu_naam) AS n FROM registry GROUP BY gm_naam),
+tok AS (
+  SELECT q.request_id, q.gm_naam, k.n,
+         regexp_split_to_array(regexp_replace(q.picks, '^\s+|\s+$', '', 'g'), '\s+') AS tok
+  FROM request q JOIN known k USING (gm_naam)
+  WHERE regexp_replace(q.picks, '^\s+|\s+$', '', 'g') <> ''),
+ok AS (
+  SELECT * FROM tok
+  WHERE list_bool_and(list_transform(tok, lambda x: regexp_full_match(x, '[+-]?[0-9]+')))
+    AND list_bool_and(list_transform(
+          tok, lambda x: coalesce(TRY_CAST(x AS INTEGER) BETWEEN 1 AND n, false)))),
+picks AS (
+  SELECT request_id, gm_naam, len(tok) AS n_picked,
+         unnest(range(1, len(tok) + 1)) AS i, unnest(tok) AS x
+  FROM ok)
+SELECT p.request_id,
+       string_agg(replace(nm.bu_naam, ' ', '_'), '_' ORDER BY p.i) AS nl_name,
+       CAST(min(p.n_picked) AS INTEGER) AS n_picked
+FROM picks p JOIN names nm ON nm.gm_naam = p.gm_naam AND nm.position = CAST(p.x AS INTEGER)
+GROUP BY p.request_id
+"""

@@ -45,8 +45,10 @@ def normalise(rows):
     """Sortable tuples with floats rounded, lists as tuples, NaN/None as None."""
     import math
 
+    import pandas as pd
+
     def norm(v):
-        if v is None:
+        if v is None or v is pd.NA:
             return None
         if hasattr(v, "tolist"):
             v = v.tolist()
