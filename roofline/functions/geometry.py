@@ -90,33 +90,34 @@ def _ring_moments(ring: Column) -> Column:
 
     Fan triangulation from vertex 0: works for closed and open rings alike.
     Returns ``struct(a, mx, my, x0, y0)``; the ring centroid is
-    ``(x0 + mx / a, y0 + my / a)``.
+    ``(x0 + mx / a, y0 + my / a)``. The ring is walked once: higher-order
+    functions are evaluated without common-subexpression elimination, so every
+    reference to an ``aggregate`` result would walk it again.
     """
     n = F.size(ring)
     x0 = ring[0]["x"]
     y0 = ring[0]["y"]
     idx = F.when(n >= 3, F.sequence(F.lit(1), n - 2)).otherwise(_empty("INT"))
     zero = F.struct(
-        F.lit(0.0).alias("a"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my")
+        F.lit(0.0).alias("a"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"),
+        x0.alias("x0"), y0.alias("y0"),
     )
 
     def step(acc, i):
-        xi = ring[i]["x"] - x0
-        yi = ring[i]["y"] - y0
-        xj = ring[i + 1]["x"] - x0
-        yj = ring[i + 1]["y"] - y0
+        xi = ring[i]["x"] - acc["x0"]
+        yi = ring[i]["y"] - acc["y0"]
+        xj = ring[i + 1]["x"] - acc["x0"]
+        yj = ring[i + 1]["y"] - acc["y0"]
         t = (xi * yj - xj * yi) / 2.0
         return F.struct(
             (acc["a"] + t).alias("a"),
             (acc["mx"] + t * (xi + xj) / 3.0).alias("mx"),
             (acc["my"] + t * (yi + yj) / 3.0).alias("my"),
+            acc["x0"].alias("x0"),
+            acc["y0"].alias("y0"),
         )
 
-    m = F.aggregate(idx, zero, step)
-    return F.struct(
-        m["a"].alias("a"), m["mx"].alias("mx"), m["my"].alias("my"),
-        x0.alias("x0"), y0.alias("y0"),
-    )
+    return F.aggregate(idx, zero, step)
 
 
 def ring_signed_area(ring) -> Column:
@@ -124,11 +125,23 @@ def ring_signed_area(ring) -> Column:
 
 
 def _weighted_rings(geom) -> Column:
-    """Per ring: weight (+|area| outer, -|area| hole) and weighted moments."""
+    """Per ring: weight (+|area| outer, -|area| hole) and weighted moments.
+
+    The moments of each ring are computed once into an array; the weights are
+    then read from that array's elements.
+    """
+    rings = F.flatten(
+        F.transform(
+            col(geom),
+            lambda p: F.transform(
+                p, lambda r, j: F.struct(_ring_moments(r).alias("m"), j.alias("j"))
+            ),
+        )
+    )
 
-    def per_ring(r, j):
-        m = _ring_moments(r)
-        sign = F.when(j == 0, F.lit(1.0)).otherwise(F.lit(-1.0))
+    def weight(s):
+        m = s["m"]
+        sign = F.when(s["j"] == 0, F.lit(1.0)).otherwise(F.lit(-1.0))
         a_abs = F.abs(m["a"])
         sg = F.signum(m["a"])
         return F.struct(
@@ -137,7 +150,20 @@ def _weighted_rings(geom) -> Column:
             (sign * (a_abs * m["y0"] + sg * m["my"])).alias("wy"),
         )
 
-    return F.flatten(F.transform(col(geom), lambda p: F.transform(p, per_ring)))
+    return F.transform(rings, weight)
+
+
+def moments(geom) -> Column:
+    """``struct(w, wx, wy)``: area and area-weighted coordinate sums."""
+    return F.aggregate(
+        _weighted_rings(geom),
+        F.struct(F.lit(0.0).alias("w"), F.lit(0.0).alias("wx"), F.lit(0.0).alias("wy")),
+        lambda acc, r: F.struct(
+            (acc["w"] + r["w"]).alias("w"),
+            (acc["wx"] + r["wx"]).alias("wx"),
+            (acc["wy"] + r["wy"]).alias("wy"),
+        ),
+    )
 
 
 def area(geom) -> Column:
@@ -145,9 +171,23 @@ def area(geom) -> Column:
     return F.aggregate(_weighted_rings(geom), F.lit(0.0), lambda acc, r: acc + r["w"])
 
 
+def centroid_of_moments(m) -> Column:
+    """Centroid ``struct(x, y)`` from :func:`moments`; NULL when the area is 0."""
+    m = col(m)
+    ok = m["w"] != 0
+    return F.struct(
+        F.when(ok, m["wx"] / m["w"]).alias("x"),
+        F.when(ok, m["wy"] / m["w"]).alias("y"),
+    )
+
+
 def centroid(geom) -> Column:
-    """Area-weighted centroid ``struct(x, y)``; NULL when the area is 0."""
-    s = F.aggregate(
+    """Area-weighted centroid ``struct(x, y)``; NULL when the area is 0.
+
+    Select :func:`moments` into a column first when both area and centroid
+    are needed, so the rings are walked once.
+    """
+    return F.aggregate(
         _weighted_rings(geom),
         F.struct(F.lit(0.0).alias("w"), F.lit(0.0).alias("wx"), F.lit(0.0).alias("wy")),
         lambda acc, r: F.struct(
@@ -155,11 +195,10 @@ def centroid(geom) -> Column:
             (acc["wx"] + r["wx"]).alias("wx"),
             (acc["wy"] + r["wy"]).alias("wy"),
         ),
-    )
-    ok = s["w"] != 0
-    return F.struct(
-        F.when(ok, s["wx"] / s["w"]).alias("x"),
-        F.when(ok, s["wy"] / s["w"]).alias("y"),
+        lambda acc: F.struct(
+            F.when(acc["w"] != 0, acc["wx"] / acc["w"]).alias("x"),
+            F.when(acc["w"] != 0, acc["wy"] / acc["w"]).alias("y"),
+        ),
     )
 
 

@@ -139,13 +139,12 @@ def footprint_geometry_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Area, centroid, bounds and vertex count of every footprint row."""
     b = Tables(spark, folder).building
     s = b.select(
-        *GEOM_KEYS, G.area("geom").alias("area"), G.centroid("geom").alias("c"),
+        *GEOM_KEYS, G.moments("geom").alias("m"),
         G.bounds("geom").alias("b"), G.n_vertices("geom").alias("n_vertices"),
     )
+    c = G.centroid_of_moments("m")
     return s.select(
-        *GEOM_KEYS, "area",
-        F.when(F.col("area") != 0, F.col("c.x")).alias("cx"),
-        F.when(F.col("area") != 0, F.col("c.y")).alias("cy"),
+        *GEOM_KEYS, F.col("m.w").alias("area"), c["x"].alias("cx"), c["y"].alias("cy"),
         "b.xmin", "b.ymin", "b.xmax", "b.ymax", "n_vertices",
     )
 
