@@ -6,11 +6,12 @@ clipped footprints; manifest names -> raster checks -> filled terrain ->
 height raster -> zonal means -> evaluation. Stages are built on first use, so
 a query only plans what it needs, and Catalyst sees the whole chain at once.
 
-Small stages that feed several branches of the same plan (parsed requests,
-selected codes, request names, outlines, sheet contacts and matched sheets)
-and the polygon kernel's output (clipped footprints) are materialised with a
-reliable checkpoint in the session's checkpoint folder; otherwise every
-branch would recompute them, multiplying the stages of one query.
+Stages that feed several branches of the same plan are materialised with a
+reliable checkpoint in the session's checkpoint folder: the small request-side
+tables (parsed requests, selected codes, request names, outlines, sheet
+contacts, matched sheets), the polygon kernel's output (clipped footprints),
+the height raster lines (terrain fill included) and the per-footprint
+estimates. Otherwise every branch would recompute them.
 """
 
 from __future__ import annotations
@@ -216,7 +217,9 @@ class Workflow:
 
     @cached_property
     def chm_lines(self) -> DataFrame:
-        return CH.chm_lines(self.chm_names, self.t.raster_meta, self.t.raster_line, self.filled)
+        return self._keep(
+            CH.chm_lines(self.chm_names, self.t.raster_meta, self.t.raster_line, self.filled)
+        )
 
     @cached_property
     def dsm_grid(self) -> DataFrame:
@@ -234,7 +237,7 @@ class Workflow:
 
     @cached_property
     def zonal(self) -> DataFrame:
-        return Z.zonal_mean(self.estimated, self.spans, self.chm_lines, KEYS)
+        return self._keep(Z.zonal_mean(self.estimated, self.spans, self.chm_lines, KEYS))
 
     @cached_property
     def footprint_cells(self) -> DataFrame:
