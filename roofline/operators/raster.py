@@ -268,3 +268,30 @@ SELECT nl_name, coverage,
                         AND (nodata IS NULL OR v <> CAST(nodata AS FLOAT))) AS max_valid
 FROM c GROUP BY nl_name, coverage
 """
+
+CELLS_SQL = """
+WITH m AS (SELECT DISTINCT nl_name, coverage, origin_x, origin_y, px_w, px_h, nodata
+           FROM raster_meta),
+u AS (SELECT nl_name, coverage, "row", generate_subscripts(vals, 1) AS i, unnest(vals) AS raw
+      FROM raster_line)
+SELECT u.nl_name, u.coverage, u."row", CAST(u.i - 1 AS INTEGER) AS col,
+       m.origin_x + (u.i - 1 + 0.5) * m.px_w AS x,
+       m.origin_y + (u."row" + 0.5) * m.px_h AS y,
+       CASE WHEN isnan(u.raw) OR (m.nodata IS NOT NULL AND u.raw = CAST(m.nodata AS FLOAT))
+            THEN NULL ELSE u.raw END AS v,
+       u.raw
+FROM u JOIN m USING (nl_name, coverage)
+"""
+
+INVENTORY_SQL = """
+WITH m AS (SELECT DISTINCT * FROM raster_meta)
+SELECT m.nl_name, m.coverage, m.n_rows, m.n_cols, m.px_w, m.px_h, m.nodata,
+       count(l."row") AS n_lines,
+       coalesce(count(l."row") = m.n_rows
+                AND count(DISTINCT l."row") = m.n_rows
+                AND min(l."row") = 0
+                AND max(l."row") = m.n_rows - 1
+                AND bool_and(len(l.vals) = m.n_cols), false) AS complete
+FROM m LEFT JOIN raster_line l USING (nl_name, coverage)
+GROUP BY m.nl_name, m.coverage, m.n_rows, m.n_cols, m.px_w, m.px_h, m.nodata
+"""

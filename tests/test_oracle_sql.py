@@ -14,6 +14,8 @@ CASES = [
     (Q.raster_pair_check, R.PAIR_CHECK_SQL, ["manifest", "raster_meta"]),
     (Q.raster_nodata_counts, R.NODATA_COUNTS_SQL, ["raster_meta", "raster_line"]),
     (Q.manifest_names, Q.MANIFEST_NAMES_SQL, ["manifest"]),
+    (Q.raster_cells, R.CELLS_SQL, ["raster_meta", "raster_line"]),
+    (Q.raster_inventory, R.INVENTORY_SQL, ["raster_meta", "raster_line"]),
     (Q.parse_picks, RQ.PARSE_PICKS_SQL, ["request", "registry"]),
     (Q.request_name, RQ.REQUEST_NAME_SQL, ["request", "registry"]),
     (Q.footprints_per_sheet, Q.FOOTPRINTS_PER_SHEET_SQL, ["building"]),
