@@ -92,7 +92,7 @@ def _ring_moments(ring: Column) -> Column:
     Returns ``struct(a, mx, my, x0, y0)``; the ring centroid is
     ``(x0 + mx / a, y0 + my / a)``. The ring is walked once: higher-order
     functions are evaluated without common-subexpression elimination, so every
-    reference to an ``aggregate`` result would walk it again.
+    use of an ``aggregate`` result would walk it again.
     """
     n = F.size(ring)
     x0 = ring[0]["x"]
