@@ -498,7 +498,8 @@ def height_band_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def map_centre(spark: SparkSession, folder: str) -> DataFrame:
     """Mean of the distinct footprint centroids (lon/lat) per name."""
-    f = _wf(spark, folder).features
+    wf = _wf(spark, folder)
+    f = wf.zonal.select(*KEYS).join(wf.wgs84, list(KEYS))
     c = f.select("nl_name", G.centroid("geom_wgs84").alias("c"))
     n = c.groupBy("nl_name").agg(F.count(F.lit(1)).alias("n_footprints"))
     pts = c.filter(F.col("c.x").isNotNull()).select(
