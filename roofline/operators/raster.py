@@ -295,3 +295,18 @@ SELECT m.nl_name, m.coverage, m.n_rows, m.n_cols, m.px_w, m.px_h, m.nodata,
 FROM m LEFT JOIN raster_line l USING (nl_name, coverage)
 GROUP BY m.nl_name, m.coverage, m.n_rows, m.n_cols, m.px_w, m.px_h, m.nodata
 """
+
+# Block means with the default factor 2.
+RESAMPLE_SQL = """
+WITH m AS (SELECT DISTINCT nl_name, coverage, nodata FROM raster_meta),
+u AS (SELECT nl_name, coverage, "row", generate_subscripts(vals, 1) - 1 AS col, unnest(vals) AS raw
+      FROM raster_line),
+c AS (SELECT u.nl_name, u.coverage, u."row", u.col,
+             CASE WHEN isnan(u.raw) OR (m.nodata IS NOT NULL AND u.raw = CAST(m.nodata AS FLOAT))
+                  THEN NULL ELSE u.raw END AS v
+      FROM u JOIN m USING (nl_name, coverage))
+SELECT nl_name, coverage, CAST("row" // 2 AS INTEGER) AS brow, CAST(col // 2 AS INTEGER) AS bcol,
+       avg(CAST(v AS DOUBLE)) AS v, CAST(count(v) AS INTEGER) AS n
+FROM c
+GROUP BY nl_name, coverage, "row" // 2, col // 2
+"""

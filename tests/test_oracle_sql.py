@@ -16,6 +16,7 @@ CASES = [
     (Q.manifest_names, Q.MANIFEST_NAMES_SQL, ["manifest"]),
     (Q.raster_cells, R.CELLS_SQL, ["raster_meta", "raster_line"]),
     (Q.raster_inventory, R.INVENTORY_SQL, ["raster_meta", "raster_line"]),
+    (Q.raster_resample, R.RESAMPLE_SQL, ["raster_meta", "raster_line"]),
     (Q.parse_picks, RQ.PARSE_PICKS_SQL, ["request", "registry"]),
     (Q.request_name, RQ.REQUEST_NAME_SQL, ["request", "registry"]),
     (Q.footprints_per_sheet, Q.FOOTPRINTS_PER_SHEET_SQL, ["building"]),
