@@ -218,3 +218,28 @@ SELECT p.request_id,
 FROM picks p JOIN names nm ON nm.gm_naam = p.gm_naam AND nm.position = CAST(p.x AS INTEGER)
 GROUP BY p.request_id
 """
+
+SELECT_NEIGHBOURHOODS_SQL = r"""
+WITH names AS (
+  SELECT gm_naam, bu_naam,
+         row_number() OVER (PARTITION BY gm_naam ORDER BY bu_naam) AS position
+  FROM (SELECT DISTINCT gm_naam, bu_naam FROM registry WHERE bu_naam IS NOT NULL)),
+known AS (SELECT gm_naam, count(DISTINCT bu_naam) AS n FROM registry GROUP BY gm_naam),
+tok AS (
+  SELECT q.request_id, q.gm_naam, k.n,
+         regexp_split_to_array(regexp_replace(q.picks, '^\s+|\s+$', '', 'g'), '\s+') AS tok
+  FROM request q JOIN known k USING (gm_naam)
+  WHERE regexp_replace(q.picks, '^\s+|\s+$', '', 'g') <> ''),
+ok AS (
+  SELECT * FROM tok
+  WHERE list_bool_and(list_transform(tok, lambda x: regexp_full_match(x, '[+-]?[0-9]+')))
+    AND list_bool_and(list_transform(
+          tok, lambda x: coalesce(TRY_CAST(x AS INTEGER) BETWEEN 1 AND n, false)))),
+picked AS (
+  SELECT DISTINCT o.request_id, o.gm_naam, nm.bu_naam
+  FROM (SELECT request_id, gm_naam, unnest(tok) AS x FROM ok) o
+  JOIN names nm ON nm.gm_naam = o.gm_naam AND nm.position = CAST(o.x AS INTEGER))
+SELECT p.request_id, r.bu_code, min(r.bu_naam) AS bu_naam
+FROM picked p JOIN registry r ON r.gm_naam = p.gm_naam AND r.bu_naam = p.bu_naam
+GROUP BY p.request_id, r.bu_code
+"""

@@ -19,6 +19,7 @@ CASES = [
     (Q.raster_resample, R.RESAMPLE_SQL, ["raster_meta", "raster_line"]),
     (Q.parse_picks, RQ.PARSE_PICKS_SQL, ["request", "registry"]),
     (Q.request_name, RQ.REQUEST_NAME_SQL, ["request", "registry"]),
+    (Q.select_neighbourhoods, RQ.SELECT_NEIGHBOURHOODS_SQL, ["request", "registry"]),
     (Q.footprints_per_sheet, Q.FOOTPRINTS_PER_SHEET_SQL, ["building"]),
     (Q.footprint_sheet_repeats, Q.FOOTPRINT_REPEATS_SQL, ["building"]),
 ]
