@@ -25,7 +25,7 @@ GRAM = 32
 #: Starts in a region; longer stretches, as in periodic text, are cut.
 STARTS = 256
 #: Text that a task sorts at once. Keys never part, so a shard may be larger.
-SHARD = 24 << 20
+SHARD = 6 << 20
 
 
 def sliding(values: np.ndarray, width: int, best) -> np.ndarray:

@@ -82,7 +82,7 @@ class Text:
         self.words = np.ndarray((len(padded) - 7,), ">u8", padded, strides=(1,))
         # A suffix rises (type S) if the first different byte after it is larger.
         step = np.diff(padded[: self.size].astype(np.int16))
-        last = np.where(step != 0, np.arange(self.size - 1), self.size)
+        last = np.where(step != 0, np.arange(self.size - 1, dtype=np.int32), np.int32(self.size))
         until = np.minimum.accumulate(last[::-1])[::-1]
         self.rises = np.ones(self.size, bool)
         inside = until < self.size
@@ -202,7 +202,7 @@ def sorted_valleys(text: Text) -> np.ndarray:
     seeds = text.valleys[np.argsort(text.bytes[text.valleys], kind="stable")]
     is_valley = np.zeros(text.size, bool)
     is_valley[text.valleys] = True
-    length = np.zeros(text.size, np.int64)
+    length = np.zeros(text.size, np.int32)
     length[text.valleys[:-1]] = np.minimum(np.diff(text.valleys) + 1, LIMIT)
     # Seeds in any order sort the pieces up to the next valley.
     order, common, least = [], [], LIMIT
@@ -223,9 +223,9 @@ def sorted_valleys(text: Text) -> np.ndarray:
         common[1] = 0
     size = length[order]
     same = np.append(False, (size[1:] == size[:-1]) & (common[1:] >= size[1:]))
-    name = np.zeros(text.size, np.int64)
+    name = np.zeros(text.size, np.int32)
     name[order] = np.cumsum(~same)
-    rank = name[text.valleys]
+    rank = name[text.valleys].astype(np.int64)
     step = 1
     while step < LIMIT and rank.max() < len(rank):  # names count from 1 without gaps
         after = np.append(rank[step:], np.zeros(min(step, len(rank)), np.int64))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -31,6 +32,10 @@ def tokenizer_text(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
+#: How byte-level vocabularies write a space and a line end.
+SPACE, NEWLINE = "\u0120", "\u010a"
+
+
 class Encoder:
     """Encodes texts; strings of special tokens count as ordinary text."""
 
@@ -39,8 +44,17 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         self.recent: dict = {}
         self.older: dict = {}
+        self.model = self.tokenizer.model
         #: Whether a leading space changes a word's ids.
         self.spaced = self._ids([" a"]) != self._ids(["a"])
+        # Ids that part words encoded together. With spaces kept, tokens that
+        # open with white space start a word; else a control sign ends it.
+        vocabulary = self.tokenizer.get_vocab()
+        self.parts = np.zeros(max(vocabulary.values()) + 1, bool)
+        if self.spaced:
+            self.parts[[i for t, i in vocabulary.items() if t[0] in SPACE + NEWLINE]] = True
+        else:
+            self.parts[np.frombuffer(self._ids(["\x01"])[0], "<u4")] = True
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -64,6 +78,33 @@ class Encoder:
             return word.decode()
         return word[1:] if word[0] == "\r" else word if word[0] == "\n" else " " + word
 
+    def _new(self, words: list) -> list[bytes]:
+        """Ids of words not seen before, many to a call.
+
+        Words of ASCII letters are single pieces and go straight to the model.
+        """
+        plain = [w for w in words if w.isalpha() and w.isascii()]
+        first = [w for w in words if w[:1] == "\r"]
+        found = dict(zip(first, self._ids([self._text(w) for w in first]))) if first else {}
+        other = [w for w in words if w not in found and not (w.isalpha() and w.isascii())]
+        for w in plain:
+            piece = SPACE + w if self.spaced else w.decode().lower()
+            found[w] = array("I", [t.id for t in self.model.tokenize(piece)]).tobytes()
+        for i in range(0, len(other), 256):
+            some = other[i : i + 256]
+            found.update(zip(some, self._together([self._text(w) for w in some])))
+        return [found[w] for w in words]
+
+    def _together(self, texts: list[str]) -> list[bytes]:
+        """Like ``_ids``, for words, in one text."""
+        ids = np.array(self.tokenizer.encode(("" if self.spaced else " \x01 ").join([*texts, ""]), add_special_tokens=False).ids, "<u4")
+        marks = np.flatnonzero(self.parts[ids])
+        if len(marks) != len(texts):  # a word without its space, or with the sign
+            return self._ids(texts)
+        starts, ends = (marks, np.append(marks[1:], len(ids))) if self.spaced else (np.append(0, marks[:-1] + 1), marks)
+        raw = ids.tobytes()
+        return [raw[4 * a : 4 * b] for a, b in zip(starts.tolist(), ends.tolist())]
+
     def _learn(self, words: set) -> None:
         if len(self.recent) > WORDS:
             self.older, self.recent = self.recent, {}
@@ -73,9 +114,7 @@ class Encoder:
                 new.append(w)
             else:
                 self.recent[w] = ids
-        for i in range(0, len(new), 20_000):
-            some = new[i : i + 20_000]
-            self.recent.update(zip(some, self._ids([self._text(w) for w in some])))
+        self.recent.update(zip(new, self._new(new)))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers."""
