@@ -101,8 +101,7 @@ def comparison_series(fp: DataFrame) -> DataFrame:
         F.col("truth"), F.col("mean_value").alias("estimate"),
         "error_percentage", "height_difference",
     )
-    n = ordinal(s, ["sheet", "fid", "identificatie"], ["nl_name"], name="idx")
-    return n.withColumn("idx", F.col("idx").cast("bigint"))
+    return ordinal(s, ["sheet", "fid", "identificatie"], ["nl_name"], name="idx")
 
 
 def overall(p: DataFrame) -> DataFrame:

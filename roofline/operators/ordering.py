@@ -4,7 +4,9 @@
 to one task. :func:`ordinal` numbers rows within groups (or globally) by range
 partitioning on ``(group, order)`` instead: a hot group spreads over many
 range partitions, each partition numbers its own rows, and a small table of
-per-partition counts gives every partition its offset.
+per-partition counts gives every partition its offset. Rows are written with
+their partition number before they are counted: range bounds come from a
+sample, so two separate passes could draw them differently.
 """
 
 from __future__ import annotations
@@ -25,7 +27,8 @@ def ordinal(
     """Add a 1-based ``name`` column: the row's rank within its group.
 
     Equivalent to ``row_number() OVER (PARTITION BY group ORDER BY order)``;
-    rows with equal order keys are numbered in an unspecified order.
+    rows with equal order keys are numbered in an unspecified order. The column
+    is a BIGINT.
     """
     group_cols = list(group_cols)
     order_cols = list(order_cols)
@@ -37,7 +40,7 @@ def ordinal(
     local = ranged.withColumn(
         "_local",
         F.row_number().over(Window.partitionBy("_pid", *group_cols).orderBy(*order_cols)),
-    )
+    ).checkpoint()
     counts = local.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, -1
@@ -47,6 +50,6 @@ def ordinal(
     )
     return (
         local.join(offsets, ["_pid", *group_cols])
-        .withColumn(name, (F.col("_local") + F.col("_off")).cast("int"))
+        .withColumn(name, (F.col("_local") + F.col("_off")).cast("bigint"))
         .drop("_pid", "_local", "_off")
     )

@@ -23,7 +23,7 @@ def municipalities(registry: DataFrame) -> DataFrame:
         F.count_distinct("bu_naam").alias("n_neighbourhoods")
     )
     return ordinal(counts, ["gm_naam"], name="position").select(
-        "gm_naam", "position", "n_neighbourhoods"
+        "gm_naam", F.col("position").cast("int").alias("position"), "n_neighbourhoods"
     )
 
 
@@ -31,7 +31,7 @@ def neighbourhood_list(registry: DataFrame) -> DataFrame:
     """Per municipality, its distinct non-null names numbered 1..n."""
     names = registry.filter(F.col("bu_naam").isNotNull()).select("gm_naam", "bu_naam").distinct()
     return ordinal(names, ["bu_naam"], ["gm_naam"], name="position").select(
-        "gm_naam", "bu_naam", "position"
+        "gm_naam", "bu_naam", F.col("position").cast("int").alias("position")
     )
 
 

@@ -17,7 +17,7 @@ from roofline.operators import layers as L
 from roofline.operators import raster as R
 from roofline.operators import requests as RQ
 from roofline.operators.spatial import box_pairs
-from roofline.plans.workflow import KEYS, Workflow
+from roofline.plans.workflow import KEYS, ROW, Workflow
 from roofline.sources.tables import Tables
 
 GEOM_KEYS = ("sheet", "fid", "identificatie")
@@ -214,7 +214,7 @@ def clip_polygon_exact(spark: SparkSession, folder: str) -> DataFrame:
 
 def reproject_wgs84(spark: SparkSession, folder: str) -> DataFrame:
     """Clipped footprint geometry in WGS 84 longitude/latitude."""
-    return _wf(spark, folder).wgs84
+    return _wf(spark, folder).wgs84.drop("row_id")
 
 
 def truth_height(spark: SparkSession, folder: str) -> DataFrame:
@@ -346,7 +346,7 @@ def footprint_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def zonal_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Mean height of each clipped footprint (0 and missing cells skipped)."""
-    return _wf(spark, folder).zonal
+    return _wf(spark, folder).zonal.drop("row_id")
 
 
 def zonal_mean_unclipped(spark: SparkSession, folder: str) -> DataFrame:
@@ -368,7 +368,7 @@ def estimate_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def null_report(spark: SparkSession, folder: str) -> DataFrame:
     wf = _wf(spark, folder)
-    return EV.null_report(wf.zonal.select(*KEYS, "mean_value"), wf.truths, KEYS)
+    return EV.null_report(wf.zonal.select(*ROW, "mean_value"), wf.truths, ROW)
 
 
 def error_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -461,9 +461,7 @@ def sheet_error_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def height_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    wf = _wf(spark, folder)
-    y = wf.clipped.select(*KEYS, "bouwjaar")
-    p = wf.pairs.join(y, list(KEYS))
+    p = _wf(spark, folder).pairs
     decade = (F.floor(F.col("bouwjaar") / 10) * 10).cast("int")
     return p.groupBy(decade.alias("decade")).agg(
         F.count(F.lit(1)).alias("n_pairs"),
@@ -499,7 +497,7 @@ def height_band_counts(spark: SparkSession, folder: str) -> DataFrame:
 def map_centre(spark: SparkSession, folder: str) -> DataFrame:
     """Mean of the distinct footprint centroids (lon/lat) per name."""
     wf = _wf(spark, folder)
-    f = wf.zonal.select(*KEYS).join(wf.wgs84, list(KEYS))
+    f = wf.zonal.select(*ROW).join(wf.wgs84, list(ROW))
     c = f.select("nl_name", G.centroid("geom_wgs84").alias("c"))
     n = c.groupBy("nl_name").agg(F.count(F.lit(1)).alias("n_footprints"))
     pts = c.filter(F.col("c.x").isNotNull()).select(

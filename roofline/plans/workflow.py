@@ -36,6 +36,8 @@ from roofline.sources.tables import Tables
 
 # A footprint row of a request name: the file it came from and its number.
 KEYS = ("nl_name", "sheet", "fid", "identificatie")
+# Files repeat some rows as a whole, so each gathered row gets a number as well.
+ROW = (*KEYS, "row_id")
 
 
 class Workflow:
@@ -135,12 +137,13 @@ class Workflow:
         return m.join(srid, "request_id")
 
     def _in_outline_crs(self, df: DataFrame) -> DataFrame:
+        """``geom`` in the outlines' coordinate system, with ``srid`` to match."""
         return df.withColumn(
             "geom",
             F.when(F.col("srid") == F.col("o_srid"), F.col("geom")).otherwise(
                 RP.to_srid("geom", "srid", "o_srid")
             ),
-        )
+        ).withColumn("srid", F.col("o_srid"))
 
     @cached_property
     def relation(self) -> DataFrame:
@@ -168,7 +171,8 @@ class Workflow:
         geom = F.when(F.col("relation") == "inside", F.col("geom")).otherwise(F.col("clip_geom"))
         return c.select(
             *KEYS, "request_id", "bouwjaar", "dd_h_dak_m", "h_maaiveld", "area",
-            "full_area", geom.alias("geom"), "srid", "o_srid",
+            "full_area", geom.alias("geom"), "srid",
+            F.monotonically_increasing_id().alias("row_id"),
         )
 
     @cached_property
@@ -186,7 +190,7 @@ class Workflow:
 
     @cached_property
     def truths(self) -> DataFrame:
-        return self.clipped.select(*KEYS, EV.truth().alias("truth"))
+        return self.clipped.select(*ROW, "bouwjaar", EV.truth().alias("truth"))
 
     # ------------------------------------------------------------- rasters
     @cached_property
@@ -233,21 +237,25 @@ class Workflow:
 
     @cached_property
     def spans(self) -> DataFrame:
-        return RZ.spans(self.estimated.join(self.dsm_grid, "nl_name"), KEYS)
+        return RZ.spans(self.estimated.join(self.dsm_grid, "nl_name"), ROW)
 
     @cached_property
     def zonal(self) -> DataFrame:
-        return self._keep(Z.zonal_mean(self.estimated, self.spans, self.chm_lines, KEYS))
+        return self._keep(Z.zonal_mean(self.estimated, self.spans, self.chm_lines, ROW))
 
     @cached_property
     def footprint_cells(self) -> DataFrame:
-        return Z.covered_cells(self.spans, self.chm_lines, KEYS)
+        return Z.covered_cells(self.spans, self.chm_lines, ROW).drop("row_id")
 
     @cached_property
     def zonal_unclipped(self) -> DataFrame:
-        b = self.name_buildings.join(self.chm_names, "nl_name", "left_semi")
-        sp = RZ.spans(b.join(self.dsm_grid, "nl_name"), KEYS)
-        return Z.zonal_mean(b, sp, self.chm_lines, KEYS).drop("n_zero")
+        crs = self.outlines.groupBy("request_id").agg(F.min("srid").alias("o_srid"))
+        b = self.name_buildings.join(self.chm_names, "nl_name", "left_semi").join(crs, "request_id")
+        b = self._keep(
+            self._in_outline_crs(b).select(*KEYS, "geom", F.monotonically_increasing_id().alias("row_id"))
+        )
+        sp = RZ.spans(b.join(self.dsm_grid, "nl_name"), ROW)
+        return Z.zonal_mean(b, sp, self.chm_lines, ROW).drop("n_zero", "row_id")
 
     @cached_property
     def mask_cells(self) -> DataFrame:
@@ -258,7 +266,7 @@ class Workflow:
     # ---------------------------------------------------------- evaluation
     @cached_property
     def pairs(self) -> DataFrame:
-        return EV.pairs(self.zonal.select(*KEYS, "mean_value"), self.truths, KEYS)
+        return EV.pairs(self.zonal.select(*ROW, "mean_value"), self.truths, ROW)
 
     @cached_property
     def filtered_pairs(self) -> DataFrame:
@@ -271,16 +279,13 @@ class Workflow:
     # ---------------------------------------------------------- geography
     @cached_property
     def wgs84(self) -> DataFrame:
-        g = F.when(F.col("srid") == F.col("o_srid"), F.col("geom")).otherwise(
-            RP.to_srid("geom", "srid", "o_srid")
-        )
         return self.clipped.select(
-            *KEYS, RP.to_srid(g, "o_srid", F.lit(RP.WGS84)).alias("geom_wgs84")
+            *ROW, RP.to_srid("geom", "srid", F.lit(RP.WGS84)).alias("geom_wgs84")
         )
 
     @cached_property
     def features(self) -> DataFrame:
-        z = self.zonal.select(*KEYS, "mean_value").join(self.wgs84, list(KEYS))
+        z = self.zonal.select(*ROW, "mean_value").join(self.wgs84, list(ROW))
         doc = F.struct(
             F.lit("Feature").alias("type"),
             F.struct(

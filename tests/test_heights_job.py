@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from conftest import normalise
 from roofline.plans import queries as Q
 from roofline.plans.heights import read_estimates, run_heights, written_names
+from roofline.plans.workflow import Workflow
 from roofline.sources.tables import read_table
 from roofline.streaming.manifest_stream import start_heights_stream
 
@@ -20,10 +21,10 @@ def test_resume_equals_uninterrupted_run(spark, data_dir):
     want = _rows(Q.building_heights(spark, folder))
     assert want
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/out"
-    first = read_table(spark, folder, "manifest").agg(F.min("nl_name").alias("nl_name"))
+    first = Workflow(spark, folder).chm_names.agg(F.min("nl_name").alias("nl_name"))
     run_heights(spark, folder, out, names=first)
     done_first = written_names(spark, out)
-    assert len(done_first) <= 1
+    assert len(done_first) == 1
     got = _rows(run_heights(spark, folder, out))
     assert got == want
     # a further rerun finds every name done and changes nothing
