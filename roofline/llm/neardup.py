@@ -10,8 +10,9 @@ agreeing coordinates are counted. Pairs above the match threshold are
 confirmed on the full sets.
 
 Groups of copies never become lists of all pairs: documents with equal sets
-are one node, and a first round confirms one link for each node. Only pairs
-that lie in different components after that are tried in the second.
+are one node, and in the first rounds each node names just its best match in
+another component. Links found there merge components, so few pairs are left
+for the last round, which tries all that still lie in different ones.
 """
 
 from __future__ import annotations
@@ -129,7 +130,7 @@ def candidate_pairs(every: bool):
     """Pairs above the match threshold in each group, as a map over batches.
 
     Only pairs of different components count. Unless ``every`` is set, each
-    node names just its best match among the smaller nodes.
+    node names just its best match.
     """
 
     def run(batches):
@@ -148,19 +149,18 @@ def candidate_pairs(every: bool):
             a, b = size[left][:, None], size[right][None]
             ok = (count >= MATCHES) & (100 * np.minimum(a, b) >= PERCENT * np.maximum(a, b))
             ok &= part[left][:, None] != part[right][None]
-            smaller = node[left][:, None] > node[right][None]
-            pairs = []
-            for table, rows, columns in ((ok & smaller, left, right), ((ok & ~smaller).T, right, left)):
-                if side[0] == 2 and rows is right and pairs:
-                    break  # one half of a symmetric table is enough
-                if every:
-                    i, j = np.nonzero(table)
-                else:
-                    i = np.flatnonzero(table.any(1))
-                    j = np.where(table, count if rows is left else count.T, -1)[i].argmax(1)
-                pairs.append((node[rows[i]], node[columns[j]]))
+            if every:
+                i, j = np.nonzero(ok & (node[left][:, None] > node[right][None]) if side[0] == 2 else ok)
+            else:
+                i = np.flatnonzero(ok.any(1))
+                score = np.where(ok, count, -1)
+                j = score[i].argmax(1)
+                if side[0] != 2:
+                    own = np.flatnonzero(ok.any(0))
+                    i, j = np.append(i, score[:, own].argmax(0)), np.append(j, own)
+            a, b = node[left[i]], node[right[j]]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(x)) for x in zip(*pairs)], names=["high", "low"]
+                [pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], names=["high", "low"]
             )
 
     return run
@@ -216,12 +216,14 @@ def link_documents(docs: DataFrame) -> DataFrame:
     posted = stored(kept.join(classes.select("node", "n_shingles", "signature"), "node"), "posted")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
     links, roots = None, None
-    for every in (False, True):
+    for every in (False, False, False, True):
         rows = posted.withColumn("part", F.col("node"))
         if roots is not None:
             rows = posted.join(roots, "node", "left").withColumn("part", F.coalesce("root", "node")).drop("root")
         dealt = block_pairs(rows, common, ["at", "value"], "node", BLOCK)
         pairs = stored(map_batches(dealt, candidate_pairs(every), "high long, low long").distinct(), "pairs")
+        if roots is not None and pairs.isEmpty():
+            break
         found = confirm(texts, pairs)
         links = found if links is None else links.union(found)
         roots = stored(components(links.selectExpr("high as a", "low as b")), "roots")
