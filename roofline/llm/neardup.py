@@ -6,13 +6,15 @@ coordinate as often as the sets are alike. Documents are posted under the
 (coordinate, value) pairs of their signature. Two documents that agree at T of
 N posted coordinates share a pair among the N - T + 1 rarest of either, so only
 these are posted and the long lists are skipped; where two documents meet, all
-agreeing coordinates are counted. Pairs above the match threshold are
-confirmed on the full sets.
+agreeing coordinates are counted. A pair above the match threshold must also
+pass a bound on how far the sets differ, which no alike pair fails; what is
+left is confirmed on the full sets.
 
 Groups of copies never become lists of all pairs: documents with equal sets
-are one node, and in the first rounds each node names just its best match in
-another component. Links found there merge components, so few pairs are left
-for the last round, which tries all that still lie in different ones.
+are one node, and in the first rounds each node names just two matches in
+other components, the first and the best. Links found there merge components,
+so few pairs are left for the last round, which tries all that still lie in
+different ones.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ MATCHES = 90
 POSTED = 24
 SHARED = 12
 BLOCK = 1_024
+#: Bits that hold the parities of a set, a power of two.
+PARITIES = 2_048
 
 
 def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
@@ -72,8 +76,17 @@ def signature(shingles: np.ndarray, functions) -> np.ndarray:
     return least.astype(np.uint32)
 
 
+def parities(shingles: np.ndarray) -> bytes:
+    """For each of ``PARITIES`` bins, whether it holds an odd number of shingles.
+
+    Two sets differ in at least as many shingles as their parities differ in bits.
+    """
+    bins = (shingles >> np.uint64(65 - PARITIES.bit_length())).astype(np.int64)
+    return np.packbits((np.bincount(bins, minlength=PARITIES) & 1).astype(np.uint8)).tobytes()
+
+
 def signatures(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, set fingerprint (f1, f2), posted values, signature."""
+    """doc_id, n_shingles, set fingerprint (f1, f2), posted values, signature, parities."""
 
     def run(batches):
         functions = hash_functions()
@@ -90,12 +103,13 @@ def signatures(docs: DataFrame) -> DataFrame:
                         pa.array([s[:POSTED].view(np.int32) for s in signed], pa.list_(pa.int32())),
                         # 16 bits are enough to count: chance matches are confirmed anyway.
                         pa.array([s.astype("<u2").tobytes() for s in signed]),
+                        pa.array([parities(s) for s in sets]),
                     ],
-                    names=["doc_id", "n_shingles", "f1", "f2", "posted", "signature"],
+                    names=["doc_id", "n_shingles", "f1", "f2", "posted", "signature", "parities"],
                 )
 
     narrow = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-    schema = "doc_id long, n_shingles long, f1 long, f2 long, posted array<int>, signature binary"
+    schema = "doc_id long, n_shingles long, f1 long, f2 long, posted array<int>, signature binary, parities binary"
     return stored(map_batches(narrow, run, schema), "signatures")
 
 
@@ -126,11 +140,25 @@ def agreeing(own: np.ndarray, other: np.ndarray) -> np.ndarray:
     return total
 
 
+def differing(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Bits in which each row of ``own`` differs from each of ``other``."""
+    total = np.zeros((len(own), len(other)), np.int64)
+    for k in range(own.shape[1]):
+        total += np.bitwise_count(own[:, k, None] ^ other[None, :, k])
+    return total
+
+
+def first_match(ok: np.ndarray, node: np.ndarray) -> np.ndarray:
+    """For each row of ``ok`` the place of the smallest node it matches."""
+    order = np.argsort(node)
+    return order[ok[:, order].argmax(1)]
+
+
 def candidate_pairs(every: bool):
     """Pairs above the match threshold in each group, as a map over batches.
 
     Only pairs of different components count. Unless ``every`` is set, each
-    node names just its best match.
+    node names just its first and its best match.
     """
 
     def run(batches):
@@ -149,15 +177,17 @@ def candidate_pairs(every: bool):
             a, b = size[left][:, None], size[right][None]
             ok = (count >= MATCHES) & (100 * np.minimum(a, b) >= PERCENT * np.maximum(a, b))
             ok &= part[left][:, None] != part[right][None]
+            if not ok.any():
+                continue
+            odd = np.frombuffer(b"".join(group.column("parities").to_pylist()), "<u8").reshape(n, -1)
+            ok &= (100 + PERCENT) * differing(odd[left], odd[right]) <= (100 - PERCENT) * (a + b)
             if every:
                 i, j = np.nonzero(ok & (node[left][:, None] > node[right][None]) if side[0] == 2 else ok)
             else:
-                i = np.flatnonzero(ok.any(1))
                 score = np.where(ok, count, -1)
-                j = score[i].argmax(1)
-                if side[0] != 2:
-                    own = np.flatnonzero(ok.any(0))
-                    i, j = np.append(i, score[:, own].argmax(0)), np.append(j, own)
+                i, own = np.flatnonzero(ok.any(1)), np.flatnonzero(ok.any(0))
+                j = np.concatenate([first_match(ok[i], node[right]), score[i].argmax(1), own, own])
+                i = np.concatenate([i, i, first_match(ok[:, own].T, node[left]), score[:, own].argmax(0)])
             a, b = node[left[i]], node[right[j]]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], names=["high", "low"]
@@ -209,14 +239,15 @@ def link_documents(docs: DataFrame) -> DataFrame:
         .agg(
             F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"),
             F.first("posted").alias("posted"), F.first("signature").alias("signature"),
+            F.first("parities").alias("parities"),
         ),
         "shingle-sets",
     )
     kept, common = postings(classes)
-    posted = stored(kept.join(classes.select("node", "n_shingles", "signature"), "node"), "posted")
+    posted = stored(kept.join(classes.select("node", "n_shingles", "signature", "parities"), "node"), "posted")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
     links, roots = None, None
-    for every in (False, False, False, True):
+    for every in (False, False, True):
         rows = posted.withColumn("part", F.col("node"))
         if roots is not None:
             rows = posted.join(roots, "node", "left").withColumn("part", F.coalesce("root", "node")).drop("root")

@@ -90,6 +90,23 @@ def test_near_duplicates_match_brute_force(docs, rows):
         assert r.kept == (r.doc_id is None or r.doc_id == expected[r.doc_id])
 
 
+def test_parities_never_exceed_the_difference():
+    rng = np.random.default_rng(5)
+    for size in (0, 1, 40, 3_000, 20_000):
+        one = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2))
+        two = np.unique(np.append(one[size // 9 :], rng.integers(0, 1 << 63, 25, dtype=np.uint64)))
+        odd = [np.frombuffer(neardup.parities(s), "<u8")[None] for s in (one, two)]
+        apart = len(np.setxor1d(one, two))
+        bits = neardup.differing(*odd)[0, 0]
+        assert bits <= apart and (bits - apart) % 2 == 0
+        assert apart > 100 or bits > apart // 2
+
+
+def test_first_match_is_the_smallest_node():
+    ok = np.array([[True, False, True], [False, True, True]])
+    assert neardup.first_match(ok, np.array([9, 4, 7])).tolist() == [2, 1]
+
+
 def test_vectors_match_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.standard_normal((40, 16))
