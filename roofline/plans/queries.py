@@ -1,7 +1,8 @@
 """Named queries over a folder of landed tables.
 
 Every function takes a SparkSession and the folder holding the tables and
-returns a lazy DataFrame; nothing is collected to the driver.
+returns a DataFrame. Stages shared by several branches are computed at the call
+and kept in the checkpoint folder; nothing is collected to the driver.
 """
 
 from __future__ import annotations
@@ -169,7 +170,7 @@ def boundary_buildings_count(spark: SparkSession, folder: str) -> DataFrame:
     """Per name, footprints inside, straddling and outside its outlines."""
     wf = _wf(spark, folder)
     return (
-        wf.name_request.join(wf.relation, "request_id")
+        wf.name_request.join(wf.classified(wf.name_buildings.drop("nl_name")), "request_id")
         .groupBy("nl_name", "relation")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -219,7 +220,7 @@ def reproject_wgs84(spark: SparkSession, folder: str) -> DataFrame:
 
 def truth_height(spark: SparkSession, folder: str) -> DataFrame:
     """Measured height (roof minus ground) of each clipped footprint."""
-    return _wf(spark, folder).truths
+    return _wf(spark, folder).truths.select(*KEYS, "truth")
 
 
 # ------------------------------------------------------------------- rasters

@@ -148,7 +148,11 @@ class Workflow:
     @cached_property
     def relation(self) -> DataFrame:
         """Every gathered footprint of every request, classified."""
-        b = self._in_outline_crs(self.buildings.join(self.masks, "request_id"))
+        return self.classified(self.buildings)
+
+    def classified(self, buildings: DataFrame) -> DataFrame:
+        """``buildings`` (with ``request_id``) as inside, outside or straddling."""
+        b = self._in_outline_crs(buildings.join(self.masks, "request_id"))
         return C.clip_to_mask(b).select(
             "request_id", "sheet", "fid", "identificatie", "relation"
         )
@@ -166,11 +170,14 @@ class Workflow:
         nb = self.name_buildings
         if names is not None:
             nb = nb.join(names.select("nl_name"), "nl_name", "left_semi")
+        # Footprints without an identifier are told apart by their uncut shape.
+        blank = F.col("identificatie").rlike(r"^\s*$")
+        nb = nb.withColumn("shape", F.when(blank, F.sha2(F.to_json("geom"), 256)))
         b = self._in_outline_crs(nb.join(self.masks, "request_id"))
         c = C.clip_to_mask(b, keep_outside=False).filter(F.col("relation") != "outside")
         geom = F.when(F.col("relation") == "inside", F.col("geom")).otherwise(F.col("clip_geom"))
         return c.select(
-            *KEYS, "request_id", "bouwjaar", "dd_h_dak_m", "h_maaiveld", "area",
+            *KEYS, "request_id", "bouwjaar", "dd_h_dak_m", "dd_h_dak_max", "h_maaiveld", "shape", "area",
             "full_area", geom.alias("geom"), "srid",
             F.monotonically_increasing_id().alias("row_id"),
         )
@@ -212,7 +219,7 @@ class Workflow:
         known = FI.known_terrain_names(
             self.t.raster_meta, self.t.raster_line.join(ready, "nl_name", "left_semi")
         )
-        return ready.join(known, "nl_name", "left_semi")
+        return self._keep(ready.join(known, "nl_name", "left_semi"))
 
     @cached_property
     def filled(self) -> DataFrame:
@@ -243,9 +250,23 @@ class Workflow:
     def zonal(self) -> DataFrame:
         return self._keep(Z.zonal_mean(self.estimated, self.spans, self.chm_lines, ROW))
 
+    @cached_property
+    def covered(self) -> DataFrame:
+        """Height-raster cells of each clipped footprint row."""
+        return Z.covered_cells(self.spans, self.chm_lines, ROW)
+
     @cached_property
     def footprint_cells(self) -> DataFrame:
-        return Z.covered_cells(self.spans, self.chm_lines, ROW).drop("row_id")
+        return self.covered.drop("row_id")
+
+    @cached_property
+    def written_grids(self) -> DataFrame:
+        """Grid and nodata tag of the two rasters that are written for each name."""
+        product = F.when(F.col("coverage") == R.DTM, "filled_terrain").otherwise("height")
+        return self.meta.where(F.col("coverage").isin(R.DSM, R.DTM)).join(self.chm_names, "nl_name", "left_semi").select(
+            "nl_name", product.alias("product"), "origin_x", "origin_y", "px_w", "px_h",
+            "n_rows", "n_cols", F.lit(0.0).alias("nodata"), "srid",
+        )
 
     @cached_property
     def zonal_unclipped(self) -> DataFrame:

@@ -25,16 +25,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or ``fallback`` when none is set."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get(
-        "spark.checkpoint.dir", None
-    )
-    if not root:
-        spark.sparkContext.setCheckpointDir(fallback)
-    return checkpoint_root(spark)
-
-
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder below the shared work folder for one job run."""
     return f"{checkpoint_root(spark)}/roofline/{label}-{uuid.uuid4().hex[:12]}"
@@ -70,11 +60,6 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(hsrc, hdst))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    fs, hpath = _fs(spark, path)
-    fs.create(hpath, True).close()
-
-
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this run created itself (staging folders only)."""
     fs, hpath = _fs(spark, path)

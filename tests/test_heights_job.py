@@ -29,8 +29,25 @@ def test_resume_equals_uninterrupted_run(spark, data_dir):
     assert got == want
     # a further rerun finds every name done and changes nothing
     assert _rows(run_heights(spark, folder, out)) == want
-    for table in ("dtm_filled", "chm", "clipped", "collections", "estimates"):
+    for table in ("dtm_filled", "chm", "grids", "clipped", "collections", "estimates"):
         assert written_names(spark, out, table) == written_names(spark, out)
+    # the stored grids describe the stored lines, and every other name has its reason
+    grids = spark.read.parquet(f"{out}/grids")
+    for product, table in (("filled_terrain", "dtm_filled"), ("height", "chm")):
+        lines = spark.read.parquet(f"{out}/{table}").groupBy("nl_name").agg(
+            F.count("*").alias("rows"), F.min(F.size("vals")).alias("least"), F.max(F.size("vals")).alias("most")
+        )
+        both = grids.where(F.col("product") == product).join(lines, "nl_name", "full")
+        assert both.where("n_rows = rows AND n_cols = least AND n_cols = most AND nodata = 0").count() == both.count() > 0
+    report = {r.nl_name for r in spark.read.parquet(f"{out}/report").collect()}
+    listed = {r.nl_name for r in Workflow(spark, folder).manifest_names.collect()}
+    assert report == listed - set(written_names(spark, out, "chm"))
+
+
+def test_counts_of_relations_use_one_request_per_name(spark, data_dir):
+    wf = Workflow(spark, f"{data_dir}/odd")
+    want = wf.name_request.join(wf.relation, "request_id").groupBy("nl_name", "relation").count()
+    assert normalise(Q.boundary_buildings_count(spark, f"{data_dir}/odd").collect()) == normalise(want.collect())
 
 
 def test_stream_with_repeated_names_and_restart(spark, data_dir):
