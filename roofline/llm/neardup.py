@@ -256,6 +256,8 @@ def link_documents(docs: DataFrame) -> DataFrame:
         if roots is not None and pairs.isEmpty():
             break
         found = confirm(texts, pairs)
+        if roots is not None and found.isEmpty():
+            continue
         links = found if links is None else links.union(found)
         roots = stored(components(links.selectExpr("high as a", "low as b")), "roots")
     result = stored(
