@@ -48,6 +48,33 @@ def chm_lines(names: DataFrame, raster_meta: DataFrame, raster_line: DataFrame,
     return j.select("nl_name", "row", chm.alias("chm"))
 
 
+def on_surface_grid(raster_meta: DataFrame, filled: DataFrame) -> DataFrame:
+    """Filled terrain lines laid on the surface grid of their name.
+
+    Each surface cell takes the terrain cell that its centre lies in, or NULL
+    outside the terrain raster.
+    """
+    m = R.meta(raster_meta)
+    s, t = (
+        m.where(F.col("coverage") == c).select("nl_name", *[F.col(x).alias(p + x) for x in R.META_COLS])
+        for c, p in ((R.DSM, "s_"), (R.DTM, "t_"))
+    )
+    rows = s.join(t, "nl_name").where("s_n_rows > 0 AND s_n_cols > 0").withColumn(
+        "row", F.explode(F.sequence(F.lit(0), F.col("s_n_rows") - 1))
+    )
+    below = F.floor((R.cell_y("row", "s_") - F.col("t_origin_y")) / F.col("t_px_h")).cast("int")
+    lines = filled.select("nl_name", F.col("row").alias("t_row"), F.col("vals").alias("t_vals"))
+
+    def terrain(c):
+        x = F.col("s_origin_x") + (c + 0.5) * F.col("s_px_w")
+        return F.get("t_vals", F.floor((x - F.col("t_origin_x")) / F.col("t_px_w")).cast("int"))
+
+    vals = F.transform(F.sequence(F.lit(0), F.col("s_n_cols") - 1), terrain)
+    return rows.withColumn("t_row", below).join(lines, ["nl_name", "t_row"]).select(
+        "nl_name", "row", vals.alias("vals")
+    )
+
+
 def chm_cells(lines: DataFrame) -> DataFrame:
     return lines.select("nl_name", "row", F.posexplode("chm").alias("col", "chm"))
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from roofline.functions import geometry as G
+
 # Colour stops of the height ramp: height (m) and RGB of white, yellow,
 # orange, darkred and purple.
 COLOUR_STOPS = (
@@ -48,3 +50,15 @@ def band(m: Column) -> Column:
     for label, upper in BANDS:
         expr = expr.when(m <= upper, F.lit(label))
     return expr.otherwise(F.lit(TOP_BAND))
+
+
+def feature(geom: str, *properties) -> Column:
+    """GeoJSON feature text of a longitude/latitude geometry; null properties stay."""
+    doc = F.struct(
+        F.lit("Feature").alias("type"),
+        F.struct(
+            F.lit("MultiPolygon").alias("type"), G.geojson_coordinates(geom).alias("coordinates")
+        ).alias("geometry"),
+        F.struct(*properties).alias("properties"),
+    )
+    return F.to_json(doc, {"ignoreNullFields": "false"})

@@ -22,6 +22,12 @@ def meta(raster_meta: DataFrame) -> DataFrame:
     return raster_meta.dropDuplicates(["nl_name", "coverage"])
 
 
+def newest(first: DataFrame, again: DataFrame, fetched: DataFrame) -> DataFrame:
+    """``first`` with the rasters listed in ``fetched`` replaced by those of ``again``."""
+    keys = ["nl_name", "coverage"]
+    return first.join(fetched.select(*keys), keys, "left_anti").unionByName(again)
+
+
 def is_missing(v, nodata) -> Column:
     """NaN, or exactly equal as FLOAT to the declared nodata (if any)."""
     v = F.col(v) if isinstance(v, str) else v

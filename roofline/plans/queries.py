@@ -10,14 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roofline import session as S
 from roofline.functions import geometry as G
 from roofline.operators import chm as CH
 from roofline.operators import clip as C
 from roofline.operators import evaluate as EV
-from roofline.operators import layers as L
 from roofline.operators import raster as R
 from roofline.operators import requests as RQ
 from roofline.operators.spatial import box_pairs
+from roofline.plans import outputs as O
 from roofline.plans.workflow import KEYS, ROW, Workflow
 from roofline.sources.tables import Tables
 
@@ -177,10 +178,9 @@ def boundary_buildings_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clip_footprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Footprints cut to the union of their name's outlines (area > 0)."""
-    return _wf(spark, folder).clipped.select(
-        *KEYS, "dd_h_dak_m", "h_maaiveld", "area", "geom"
-    )
+    """Footprints cut to the union of their name's outlines (area > 0), written per name."""
+    c = _wf(spark, folder).clipped.select(*KEYS, "dd_h_dak_m", "h_maaiveld", "area", "geom")
+    return O.write_new_names(c, S.new_run_dir(spark, "clipped"))
 
 
 def clip_area_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -361,8 +361,9 @@ def building_heights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def estimate_features(spark: SparkSession, folder: str) -> DataFrame:
-    """GeoJSON feature text of each estimate (WGS 84 geometry)."""
-    return _wf(spark, folder).features.select(*KEYS, "feature")
+    """GeoJSON feature text of each estimate (WGS 84 geometry), written per name."""
+    f = _wf(spark, folder).features.select(*KEYS, "feature")
+    return O.write_new_names(f, S.new_run_dir(spark, "features"))
 
 
 # ---------------------------------------------------------------- evaluation
@@ -374,10 +375,7 @@ def null_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def error_table(spark: SparkSession, folder: str) -> DataFrame:
     """Per-footprint comparison after the 0-100 % error filter."""
-    return _wf(spark, folder).filtered_pairs.select(
-        *KEYS, "truth", F.col("mean_value").alias("estimate"), "error_percentage",
-        "height_difference", "absolute_difference",
-    )
+    return O.error_rows(_wf(spark, folder))
 
 
 def rmse_all(spark: SparkSession, folder: str) -> DataFrame:
@@ -422,16 +420,11 @@ def evaluation_head(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def evaluate_heights(spark: SparkSession, folder: str) -> DataFrame:
-    """Per name: footprints, pairs, RMSE before and after the filter."""
-    wf = _wf(spark, folder)
-    counts = wf.zonal.groupBy("nl_name").agg(F.count(F.lit(1)).alias("n_footprints"))
-    s = EV.summary_by(wf.pairs, ["nl_name"])
-    j = counts.join(s, "nl_name", "left")
-    return j.select(
-        "nl_name", "n_footprints",
-        F.coalesce("n_pairs", F.lit(0)).cast("bigint").alias("n_pairs"), "rmse_all",
-        F.coalesce("n_filtered", F.lit(0)).cast("bigint").alias("n_filtered"), "rmse_filtered",
-    )
+    """Per name: footprints, pairs, RMSE before and after the filter.
+
+    The error table and the class counts are written per name as well.
+    """
+    return O.write_evaluation(_wf(spark, folder), S.new_run_dir(spark, "evaluation"))
 
 
 def municipality_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -474,38 +467,20 @@ def height_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------------- maps
 
-def _layers(wf: Workflow) -> DataFrame:
-    z = wf.zonal.filter(F.col("mean_value").isNotNull())
-    m = F.col("mean_value")
-    return z.select(
-        *KEYS, "mean_value", L.extrusion(m).alias("extrusion_h"),
-        L.channel(m, 0).alias("red"), L.channel(m, 1).alias("green"),
-        L.channel(m, 2).alias("blue"), L.band(m).alias("band"),
-    )
-
-
 def map_layers(spark: SparkSession, folder: str) -> DataFrame:
-    """Styling of each estimated footprint on the 3-D and 2-D maps."""
-    return _layers(_wf(spark, folder))
+    """Styling of each estimated footprint on the 3-D and 2-D maps, written with the map centres."""
+    return O.write_maps(_wf(spark, folder), S.new_run_dir(spark, "maps"))
 
 
 def height_band_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return _layers(_wf(spark, folder)).groupBy("nl_name", "band").agg(
+    return O.map_rows(_wf(spark, folder)).groupBy("nl_name", "band").agg(
         F.count(F.lit(1)).alias("n")
     )
 
 
 def map_centre(spark: SparkSession, folder: str) -> DataFrame:
     """Mean of the distinct footprint centroids (lon/lat) per name."""
-    wf = _wf(spark, folder)
-    f = wf.zonal.select(*ROW).join(wf.wgs84, list(ROW))
-    c = f.select("nl_name", G.centroid("geom_wgs84").alias("c"))
-    n = c.groupBy("nl_name").agg(F.count(F.lit(1)).alias("n_footprints"))
-    pts = c.filter(F.col("c.x").isNotNull()).select(
-        "nl_name", F.col("c.x").alias("x"), F.col("c.y").alias("y")
-    ).distinct()
-    m = pts.groupBy("nl_name").agg(F.avg("x").alias("centre_lon"), F.avg("y").alias("centre_lat"))
-    return n.join(m, "nl_name", "left").select("nl_name", "centre_lon", "centre_lat", "n_footprints")
+    return O.map_centres(_wf(spark, folder))
 
 
 # Results of the simpler queries stated in plain SQL (DuckDB dialect), used by

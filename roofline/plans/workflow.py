@@ -21,12 +21,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roofline.functions import geometry as G
 from roofline.functions import reproject as RP
 from roofline.operators import chm as CH
 from roofline.operators import clip as C
 from roofline.operators import evaluate as EV
 from roofline.operators import fill as FI
+from roofline.operators import layers as L
 from roofline.operators import raster as R
 from roofline.operators import rasterize as RZ
 from roofline.operators import requests as RQ
@@ -41,10 +41,13 @@ ROW = (*KEYS, "row_id")
 
 
 class Workflow:
-    def __init__(self, spark: SparkSession, folder: str, materialize: bool = True):
+    def __init__(self, spark: SparkSession, folder: str, materialize: bool = True,
+                 by_position: bool = False):
         self.spark = spark
         self.t = Tables(spark, folder)
         self.materialize = materialize
+        # Whether terrain is looked up by map position instead of row and column.
+        self.by_position = by_position
 
     def _keep(self, df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True) if self.materialize else df
@@ -195,6 +198,14 @@ class Workflow:
         """Limit the raster and estimate stages to ``names`` (``nl_name``)."""
         self.__dict__["chm_names"] = names.select("nl_name")
 
+    def use_names(self, names: DataFrame) -> None:
+        """Process ``names`` (``nl_name``) instead of those of the manifest."""
+        self.__dict__["manifest_names"] = names
+
+    def use_rasters(self, raster_meta: DataFrame, raster_line: DataFrame) -> None:
+        """Use these rasters instead of the landed ones."""
+        self.t.__dict__.update(raster_meta=raster_meta, raster_line=raster_line)
+
     @cached_property
     def truths(self) -> DataFrame:
         return self.clipped.select(*ROW, "bouwjaar", EV.truth().alias("truth"))
@@ -228,8 +239,9 @@ class Workflow:
 
     @cached_property
     def chm_lines(self) -> DataFrame:
+        terrain = CH.on_surface_grid(self.t.raster_meta, self.filled) if self.by_position else self.filled
         return self._keep(
-            CH.chm_lines(self.chm_names, self.t.raster_meta, self.t.raster_line, self.filled)
+            CH.chm_lines(self.chm_names, self.t.raster_meta, self.t.raster_line, terrain)
         )
 
     @cached_property
@@ -307,15 +319,7 @@ class Workflow:
     @cached_property
     def features(self) -> DataFrame:
         z = self.zonal.select(*ROW, "mean_value").join(self.wgs84, list(ROW))
-        doc = F.struct(
-            F.lit("Feature").alias("type"),
-            F.struct(
-                F.lit("MultiPolygon").alias("type"),
-                G.geojson_coordinates("geom_wgs84").alias("coordinates"),
-            ).alias("geometry"),
-            F.struct(F.col("mean_value").alias("MeanValue")).alias("properties"),
-        )
         return z.select(
             *KEYS, "mean_value", "geom_wgs84",
-            F.to_json(doc, {"ignoreNullFields": "false"}).alias("feature"),
+            L.feature("geom_wgs84", F.col("mean_value").alias("MeanValue")).alias("feature"),
         )
