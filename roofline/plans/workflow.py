@@ -202,6 +202,10 @@ class Workflow:
         """Process ``names`` (``nl_name``) instead of those of the manifest."""
         self.__dict__["manifest_names"] = names
 
+    def keep_filled(self) -> None:
+        """Fill the terrain once, for callers that use it more than once."""
+        self.__dict__["filled"] = self._keep(self.filled)
+
     def use_rasters(self, raster_meta: DataFrame, raster_line: DataFrame) -> None:
         """Use these rasters instead of the landed ones."""
         self.t.__dict__.update(raster_meta=raster_meta, raster_line=raster_line)
