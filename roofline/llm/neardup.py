@@ -210,7 +210,6 @@ def confirm(docs: DataFrame, pairs: DataFrame) -> DataFrame:
                 ends = group.column("doc_id").to_pylist()
                 yield pa.RecordBatch.from_arrays([pa.array([max(ends)]), pa.array([min(ends)])], names=["high", "low"])
 
-    # One row for each id, should rows be repeated.
     ends = pairs.select(
         F.xxhash64("high", "low").alias("pair"), F.explode(F.array("high", "low")).alias("doc_id")
     )
@@ -218,6 +217,9 @@ def confirm(docs: DataFrame, pairs: DataFrame) -> DataFrame:
         docs.join(ends, "doc_id")
         .select("pair", "doc_id", "text")
         .repartition("pair")
+        # Rows may repeat an id; each pair needs its text once.
+        .groupBy("pair", "doc_id")
+        .agg(F.min("text").alias("text"))
         .sortWithinPartitions("pair", "doc_id")
     )
     return stored(map_batches(texts, run, "high long, low long"), "confirmed")

@@ -90,6 +90,15 @@ def test_near_duplicates_match_brute_force(docs, rows):
         assert r.kept == (r.doc_id is None or r.doc_id == expected[r.doc_id])
 
 
+def test_repeated_row_links_with_its_near_duplicate(spark):
+    text = words(random.Random(6), 200)
+    made = [(4, text), (4, text), (9, text + " and more"), (9, text + " and more"), (2, "one two")]
+    found = neardup.link_documents(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id, r.kept) for r in found) == [
+        (2, 2, True), (4, 4, True), (4, 4, True), (9, 4, False), (9, 4, False)
+    ]
+
+
 def test_parities_never_exceed_the_difference():
     rng = np.random.default_rng(5)
     for size in (0, 1, 40, 3_000, 20_000):
