@@ -41,8 +41,8 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    dropped = stored(link_documents(docs).where("not kept").select("doc_id").distinct(), "dropped")
+    """Keep one document of each group that shares 80 % of its five-word shingles."""
+    dropped = stored(link_documents(docs, percent=80).where("not kept").select("doc_id").distinct(), "dropped")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 

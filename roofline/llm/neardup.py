@@ -19,6 +19,8 @@ different ones.
 
 from __future__ import annotations
 
+from math import comb
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -29,20 +31,33 @@ from .common import block_pairs, grouped, map_batches, read_table, slices, store
 from .components import components
 
 WORDS = 5
-#: Percent of the union that two sets must share.
+#: Percent of the union that two sets must share, unless the caller says otherwise.
 PERCENT = 85
-#: Coordinates of a signature, and how many must agree. At 85 % some 109 do on
-#: average; the chance of fewer than 90 is about 1 in 100,000.
+#: Coordinates of a signature, and how many of them are posted.
 COORDINATES = 128
-MATCHES = 90
-#: Coordinates that are posted, and how many of them two documents must share.
 POSTED = 24
-SHARED = 12
+#: Greatest chance that a pair right at the limit agrees at too few coordinates.
+MISSED = 1e-5
 BLOCK = 1_024
 #: Bits that hold the parities of a set, a power of two.
 PARITIES = 2_048
 
 
+def least_agreeing(coordinates: int, percent: int) -> int:
+    """How many of ``coordinates`` must agree for sets alike at ``percent``.
+
+    The greatest number that a pair right at the limit falls short of with a
+    chance below ``MISSED``. Each coordinate agrees with a chance of ``percent``.
+    """
+    p, short, least = percent / 100, 0.0, 0
+    while least < coordinates:
+        short += comb(coordinates, least) * p**least * (1 - p) ** (coordinates - least)
+        if short >= MISSED:
+            break
+        least += 1
+    return least
+
+
 def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
     """The sorted, distinct shingles of each text as 64-bit hashes."""
     words = [t.lower().split() for t in texts]
@@ -113,12 +128,12 @@ def signatures(docs: DataFrame) -> DataFrame:
     return stored(map_batches(narrow, run, schema), "signatures")
 
 
-def postings(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def postings(nodes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """(node, at, value) for the rarest shared pairs of each node; pair counts."""
     entries = nodes.select("node", F.posexplode("posted").alias("at", "value"))
     common = stored(entries.groupBy("at", "value").agg(F.count("*").alias("held")).where("held > 1"), "postings")
     # Pairs that no other node has are the rarest, so they use up places.
-    places = F.lit(POSTED - SHARED + 1 - POSTED) + F.size("shared")
+    places = F.lit(1 - least_agreeing(POSTED, percent)) + F.size("shared")
     kept = (
         entries.join(common, ["at", "value"])
         .groupBy("node")
@@ -154,12 +169,13 @@ def first_match(ok: np.ndarray, node: np.ndarray) -> np.ndarray:
     return order[ok[:, order].argmax(1)]
 
 
-def candidate_pairs(every: bool):
+def candidate_pairs(every: bool, percent: int):
     """Pairs above the match threshold in each group, as a map over batches.
 
     Only pairs of different components count. Unless ``every`` is set, each
     node names just its first and its best match.
     """
+    matches = least_agreeing(COORDINATES, percent)
 
     def run(batches):
         for group in grouped(batches, "meeting"):
@@ -175,12 +191,12 @@ def candidate_pairs(every: bool):
                 continue
             count = agreeing(signed[left], signed[right]).astype(np.int16)
             a, b = size[left][:, None], size[right][None]
-            ok = (count >= MATCHES) & (100 * np.minimum(a, b) >= PERCENT * np.maximum(a, b))
+            ok = (count >= matches) & (100 * np.minimum(a, b) >= percent * np.maximum(a, b))
             ok &= part[left][:, None] != part[right][None]
             if not ok.any():
                 continue
             odd = np.frombuffer(b"".join(group.column("parities").to_pylist()), "<u8").reshape(n, -1)
-            ok &= (100 + PERCENT) * differing(odd[left], odd[right]) <= (100 - PERCENT) * (a + b)
+            ok &= (100 + percent) * differing(odd[left], odd[right]) <= (100 - percent) * (a + b)
             if every:
                 i, j = np.nonzero(ok & (node[left][:, None] > node[right][None]) if side[0] == 2 else ok)
             else:
@@ -196,7 +212,7 @@ def candidate_pairs(every: bool):
     return run
 
 
-def confirm(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+def confirm(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (high, low) whose full sets are alike enough.
 
     Both texts of a pair travel to one place; no task holds more than two.
@@ -206,7 +222,7 @@ def confirm(docs: DataFrame, pairs: DataFrame) -> DataFrame:
         for group in grouped(batches, "pair"):
             first, second = shingle_sets(group.column("text").to_pylist())
             both = len(np.intersect1d(first, second, assume_unique=True))
-            if both and 100 * both >= PERCENT * (len(first) + len(second) - both):
+            if both and 100 * both >= percent * (len(first) + len(second) - both):
                 ends = group.column("doc_id").to_pylist()
                 yield pa.RecordBatch.from_arrays([pa.array([max(ends)]), pa.array([min(ends)])], names=["high", "low"])
 
@@ -225,9 +241,10 @@ def confirm(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return stored(map_batches(texts, run, "high long, low long"), "confirmed")
 
 
-def link_documents(docs: DataFrame) -> DataFrame:
+def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Near-duplicate groups of ``docs`` (doc_id, text), one row for each row.
 
+    Two documents are linked if their sets share ``percent`` of their union.
     Returns doc_id, n_shingles, component_id (the smallest id reachable by
     links) and kept, true for that document alone. A text of fewer than five
     words is one shingle; one without words has none and links with nothing. So
@@ -245,7 +262,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
         ),
         "shingle-sets",
     )
-    kept, common = postings(classes)
+    kept, common = postings(classes, percent)
     posted = stored(kept.join(classes.select("node", "n_shingles", "signature", "parities"), "node"), "posted")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
     links, roots = None, None
@@ -254,10 +271,10 @@ def link_documents(docs: DataFrame) -> DataFrame:
         if roots is not None:
             rows = posted.join(roots, "node", "left").withColumn("part", F.coalesce("root", "node")).drop("root")
         dealt = block_pairs(rows, common, ["at", "value"], "node", BLOCK)
-        pairs = stored(map_batches(dealt, candidate_pairs(every), "high long, low long").distinct(), "pairs")
+        pairs = stored(map_batches(dealt, candidate_pairs(every, percent), "high long, low long").distinct(), "pairs")
         if roots is not None and pairs.isEmpty():
             break
-        found = confirm(texts, pairs)
+        found = confirm(texts, pairs, percent)
         if roots is not None and found.isEmpty():
             continue
         links = found if links is None else links.union(found)
@@ -278,4 +295,4 @@ def link_documents(docs: DataFrame) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
-    return link_documents(read_table(spark, folder, "documents"))
+    return link_documents(read_table(spark, folder, "documents"), percent=85)

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from roofline.llm import (
     components, embeddings, linededup, mixing, neardup, packing, pii, quality, sharding, suffixes, tokenfile, tokens,
 )
@@ -99,6 +100,23 @@ def test_repeated_row_links_with_its_near_duplicate(spark):
     ]
 
 
+def test_pipeline_drops_documents_alike_at_eighty_percent(spark):
+    rng = random.Random(7)
+    made = []
+    for i in range(20):
+        # Of 396 shingles 40 end up in one text only: 82 % of the union is shared.
+        text = words(rng, 400).split()
+        made += [(2 * i, " ".join(text)), (2 * i + 1, " ".join(f"new{k}" if k % 50 == 25 else w for k, w in enumerate(text)))]
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.near_dedup(spark, docs, "").collect()} == set(range(0, 40, 2))
+    assert neardup.link_documents(docs, percent=85).where("kept").count() == 40
+
+
+def test_agreement_asked_for_rarely_misses_a_pair():
+    assert [neardup.least_agreeing(n, p) for p in (85, 80) for n in (128, 24)] == [90, 12, 82, 10]
+    assert neardup.least_agreeing(24, 100) == 24
+
+
 def test_parities_never_exceed_the_difference():
     rng = np.random.default_rng(5)
     for size in (0, 1, 40, 3_000, 20_000):
