@@ -19,13 +19,21 @@ from pyspark.sql import functions as F
 from .common import map_batches, read_table, slices, text_bytes
 
 #: (from so many bytes, least ratio, greatest ratio). Below the first length a
-#: ratio says little: the format's own bytes weigh too much.
+#: ratio says little: the format's own bytes weigh too much. The least ratios lie
+#: between random words or base64 (at most 1.24, 1.32, 1.38 and 1.40 at 512 bytes, 1, 4
+#: and 64 KB) and licences, manuals and notes (at least 1.32, 1.46, 1.74 and 2.26).
+#: Below 512 bytes the two overlap. Scripts of several bytes a letter lie lower at
+#: 4 KB, mostly above 1.9 but at times at 1.6.
 BANDS = (
-    (256, 1.05, 2.9),
-    (1_024, 1.15, 3.1),
-    (4_096, 1.25, 3.4),
-    (16_384, 1.3, 3.8),
-    (65_536, 1.3, 4.2),
+    (256, 1.1, 2.9),
+    (384, 1.22, 2.9),
+    (512, 1.31, 2.9),
+    (768, 1.36, 2.9),
+    (1_024, 1.4, 3.1),
+    (2_048, 1.48, 3.1),
+    (4_096, 1.58, 3.4),
+    (16_384, 1.9, 3.8),
+    (65_536, 2.0, 4.2),
 )
 CHUNK = 4_096
 LEVEL = 3

@@ -1,13 +1,17 @@
 """The corpus operators against brute force, on rows made up for the tests."""
 
+import base64
 import hashlib
 import random
 import re
+import string
 import zlib
 from collections import Counter
+from pydoc_data.topics import topics
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -332,6 +336,21 @@ def test_quality_measures_and_verdict(docs, rows):
     assert not quality.in_band(len(noise), 1.0) and not quality.in_band(5000, 9.0) and quality.in_band(5000, 2.2)
 
 
+def test_random_text_fails_and_documentation_does_not_compress_too_little():
+    rng = random.Random(9)  # the random words and base64 lines are made up
+    compress = zstandard.ZstdCompressor(level=quality.LEVEL).compress
+    signs = string.ascii_letters + string.digits
+    for size in (800, 1_024, 2_000, 4_096, 5_000, 20_000, 70_000):
+        noise = " ".join("".join(rng.choices(signs, k=rng.randint(2, 10))) for _ in range(size // 3))[:size].encode()
+        coded = base64.encodebytes(rng.randbytes(size))[:size]
+        assert quality.measure(noise, compress)[-2:] == (False, False)
+        assert not quality.in_band(size, size / len(compress(coded)))
+        if size > 4_000:  # shorter ones have fewer than 50 lines, which count as words
+            assert quality.measure(coded, compress)[-2:] == (False, False)
+    for topic in map(str.encode, topics.values()):
+        assert quality.in_band(len(topic), min(2.5, len(topic) / len(compress(topic))))
+
+
 def test_shards_are_gapless_and_move_only_to_the_new_one(docs, rows):
     found = sharding.assign_shards(docs, 5).toPandas()
     assert len(found) == len(rows)
