@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from .common import read_table, stored
 
+#: ASCII white space, which neither makes a line nor sets two apart at their ends.
+BLANKS = "\x20\t\n\x0b\f\r"
+
 
 def line_windows(text: Column) -> Column:
     """Windows of a text: array of (first, last line from 0; two hashes).
@@ -23,7 +26,7 @@ def line_windows(text: Column) -> Column:
     hashed = F.transform(
         F.split(text, "\n"),
         lambda line, i: F.struct(
-            i.alias("i"), F.trim(line).alias("line")
+            i.alias("i"), F.trim(line, F.lit(BLANKS)).alias("line")
         ),
     )
     lines = F.transform(

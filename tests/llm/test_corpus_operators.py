@@ -193,6 +193,12 @@ def test_line_dedup_keeps_the_first_of_each_passage(spark):
     assert got == sorted(((i or 0, expected[i], "keep") for i, _ in made), key=str)
 
 
+def test_line_dedup_ignores_white_space_at_the_ends_of_lines(spark):
+    made = [(1, "one\ntwo\nthree\nrest"), (2, "one\r\ntwo\r\nthree\r\nmore\r"), (3, "\tone\n \x0b two\f\n\t\tthree\nlast")]
+    found = linededup.dedup_lines(spark.createDataFrame(made, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == {1: made[0][1], 2: "more\r", 3: "last"}
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(5)
     made = [(i, " ".join(["w"] * rng.randint(0, 60)), rng.choice(["s1", "s2", "s2", "s2", "s3", None])) for i in range(3000)]
