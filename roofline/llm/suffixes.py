@@ -6,7 +6,9 @@ a repeat meet. Every string of LIMIT bytes has a key: the least hash of the
 short strings inside it. Neighbouring strings mostly share it, so a document
 becomes a few regions, each a stretch of starts with one key. A key that one
 region alone has cannot repeat. The others are dealt to shards by key, equal
-regions only once, and each shard is sorted by ``suffixsort``.
+regions only once, and each shard is sorted by ``suffixsort``. A short phrase that
+many documents hold can be the key of more text than a task should sort; the
+strings of such a key are dealt one by one and counted.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .common import map_batches, read_table, slices, stored, text_bytes
@@ -24,7 +26,8 @@ from .suffixsort import LIMIT, repeated_starts
 GRAM = 32
 #: Starts in a region; longer stretches, as in periodic text, are cut.
 STARTS = 256
-#: Text that a task sorts at once. Keys never part, so a shard may be larger.
+#: Text that a task sorts at once. A key with more is not sorted but counted, so a
+#: shard holds less than twice as much.
 SHARD = 6 << 20
 
 
@@ -122,7 +125,7 @@ def cut_regions(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return map_batches(texts.select("text", "wanted"), run, "key long, content long, text binary")
 
 
-def sort_shards(texts: DataFrame) -> DataFrame:
+def sort_shards(texts: DataFrame, shard: int) -> DataFrame:
     """Repeated starts in each region: key, content, runs (first, last)."""
 
     def run(batches):
@@ -137,7 +140,7 @@ def sort_shards(texts: DataFrame) -> DataFrame:
             rows, size, last = [], 0, None
             for batch in batches:
                 for row in zip(*(batch.column(c).to_pylist() for c in ("key", "content", "text"))):
-                    if size > SHARD and row[0] != last:
+                    if size > shard and row[0] != last:
                         yield rows
                         rows, size = [], 0
                     rows.append(row)
@@ -161,14 +164,52 @@ def sort_shards(texts: DataFrame) -> DataFrame:
     )
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def count_strings(texts: DataFrame) -> DataFrame:
+    """The result of ``sort_shards``, for keys with too much text for one task.
+
+    Each string of LIMIT bytes is dealt by its own 128-bit hash, so no task holds
+    more of a key than of any other, however many regions share it.
+    """
+
+    def run(batches):
+        for batch in batches:
+            for part in slices(batch, "text", 1 << 19):
+                held = [memoryview(t) for t in part.column("text").to_pylist()]
+                starts = [len(t) - LIMIT + 1 for t in held]
+                digests = [xxhash.xxh3_128_digest(t[i : i + LIMIT]) for t, n in zip(held, starts) for i in range(n)]
+                a, b = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        *(pa.array(np.repeat(part.column(c).to_numpy(), starts)) for c in ("key", "content")),
+                        pa.array(np.concatenate([np.arange(n, dtype=np.int32) for n in starts])),
+                        pa.array(np.ascontiguousarray(a)), pa.array(np.ascontiguousarray(b)),
+                    ],
+                    names=["key", "content", "at", "a", "b"],
+                )
+
+    strings = stored(map_batches(texts, run, "key long, content long, at int, a long, b long"), "strings")
+    again = stored(strings.groupBy("a", "b").agg(F.count("*").alias("n")).where("n > 1").select("a", "b"), "equal-strings")
+    order = Window.partitionBy("key", "content").orderBy("at")
+    return stored(
+        strings.join(again, ["a", "b"])
+        .withColumn("run", F.col("at") - F.row_number().over(order))
+        .groupBy("key", "content", "run")
+        .agg(F.min("at").alias("first"), F.max("at").alias("last"))
+        .groupBy("key", "content")
+        .agg(F.collect_list(F.struct("first", "last")).alias("runs")),
+        "counted-repeats",
+    )
+
+
+def remove_repeats(docs: DataFrame, shard: int = SHARD) -> DataFrame:
     """Cut from each text every byte inside a repeated string of LIMIT bytes.
 
     All occurrences go, also within one document; strings are judged on the
     input. Returns a row for each row of ``docs``: doc_id, n_bytes, n_removed,
     n_spans (separate stretches removed) and kept, the bytes left. A null text
     counts as empty; null ids are allowed; rows repeated as a whole count as
-    occurrences of each other's text. Other columns are ignored.
+    occurrences of each other's text. Other columns are ignored. ``shard`` is the
+    text that a task sorts at once; the result does not depend on it.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
     texts = texts.select("doc_id", F.xxhash64("text").alias("tag"), "text")
@@ -188,7 +229,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "tag", "first", "starts")).alias("at")),
         "region-contents",
     )
-    repeats = sort_shards(cut_regions(texts, counted.select("key", "content", "at.*")))
+    crowded = stored(
+        counted.groupBy("key").agg(F.sum(F.col("at.starts") + LIMIT - 1).alias("size")).where(F.col("size") > shard).select("key"),
+        "crowded-keys",
+    )
+    wanted = counted.select("key", "content", "at.*")
+    if crowded.isEmpty():
+        repeats = sort_shards(cut_regions(texts, wanted), shard)
+    else:
+        repeats = sort_shards(cut_regions(texts, wanted.join(crowded, "key", "left_anti")), shard).unionByName(
+            count_strings(cut_regions(texts, wanted.join(crowded, "key")))
+        )
     whole = F.array(F.struct(F.lit(0).alias("first"), (F.col("starts") - 1).alias("last")))
     parts = counted.join(repeats, ["key", "content"], "left").select(
         "key", "content", F.when(F.col("n") > 1, F.lit(None)).otherwise(F.coalesce("runs", F.array())).alias("runs")

@@ -160,7 +160,8 @@ def test_vectors_match_brute_force(spark):
     assert all(r.n_links <= degree[r.vec_id] for r in found)
 
 
-def test_repeated_bytes_match_brute_force(docs, rows):
+@pytest.mark.parametrize("shard", [suffixes.SHARD, 3_000])
+def test_repeated_bytes_match_brute_force(docs, rows, shard):
     counts = Counter(t[i : i + 200] for _, text, *_ in rows for t in [raw(text)] for i in range(len(t) - 199))
     expected = {}
     for i, text, *_ in rows:
@@ -173,12 +174,29 @@ def test_repeated_bytes_match_brute_force(docs, rows):
         gone = np.cumsum(out)[: len(t)] > 0
         kept = bytes(b for b, g in zip(t, gone) if not g)
         expected[i] = (len(t), int(gone.sum()), int((np.diff(np.append(False, gone).astype(int)) == 1).sum()), kept)
-    found = suffixes.remove_repeats(docs).collect()
+    found = suffixes.remove_repeats(docs, shard).collect()
     assert len(found) == len(rows)
     for r in found:
         assert (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) == expected[r.doc_id]
 
 
+def test_phrase_of_many_documents_never_fills_one_task(spark, monkeypatch):
+    rng = random.Random(10)
+    phrase, shared = words(rng, 60)[:150], words(rng, 60)[:60]
+    made = [(i, f"{words(rng, 60)} {phrase} {words(rng, 60)}") for i in range(200)]
+    made += [(i, f"{words(rng, 60)}|{phrase}{shared}|{words(rng, 60)}") for i in (200, 201)]
+    sizes, sort_shards = [], suffixes.sort_shards
+
+    def watched(texts, *rest):
+        sizes.extend(r.size for r in texts.groupBy("key").agg(F.sum(F.length("text")).alias("size")).collect())
+        return sort_shards(texts, *rest)
+
+    monkeypatch.setattr(suffixes, "sort_shards", watched)
+    found = suffixes.remove_repeats(spark.createDataFrame(made, "doc_id long, text string"), 20_000).collect()
+    assert max(sizes, default=0) <= 20_000
+    assert {r.doc_id: r.n_removed for r in found} == {i: 212 * (i >= 200) for i in range(202)}
+
+
 def test_line_dedup_keeps_the_first_of_each_passage(spark):
     a, b, c, d, e = ("alpha one", "beta two", "gamma three", "delta four", "epsilon five")
     made = [
