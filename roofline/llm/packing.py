@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import map_batches, read_table, slices
-from .tokens import encoder, tokenizer_text
+from .tokens import Encoder, tokenizer_text
 
 LENGTH = 4_096
 #: Ids of padding that a cut may save before it is worth making. Cuts between
@@ -146,7 +146,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 2, length: int = LENGTH)
     """
 
     def run(batches):
-        coder = encoder(definition.value)
+        coder = Encoder(definition.value)
         ends = sentence_ends(coder.tokenizer)
         ends = np.append(ends, np.zeros(max(0, end_id + 1 - len(ends)), bool))
         task = TaskContext.get().partitionId() << 32

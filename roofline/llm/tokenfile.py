@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from roofline.session import new_run_dir
 
 from .common import map_batches, read_table, slices, stored
-from .tokens import encoder, tokenizer_text
+from .tokens import Encoder, tokenizer_text
 
 BLOCK = 1_024
 #: Values in a word and bits of each, for selectors 1 to 14; 15 is an escape.
@@ -116,7 +116,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0) ->
     """
 
     def run(batches):
-        coder = encoder(definition.value)
+        coder = Encoder(definition.value)
         part, chunk = TaskContext.get().partitionId(), 0
         ids, names, total = [], [], 0
         for batch in batches:

@@ -1,26 +1,42 @@
 """Token ids of whole texts, with a memory of words already seen.
 
 Tokenizers that split at white space give a word the same ids wherever it
-stands. Texts repeat most of their words, so looking them up is several times
-as fast as encoding every text; the ids are those of the tokenizers library.
+stands, and the pieces they cut a word into the same ids in every word. Texts
+repeat most of both, so looking them up is several times as fast as encoding
+every text. The ids are those of the tokenizers library.
 """
 
 from __future__ import annotations
 
+import gc
+import json
 import os
 import re
 from array import array
-from functools import lru_cache
+from string import punctuation
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from tokenizers import Tokenizer
 
 #: Long texts are encoded in parts of about this many characters, cut at a
 #: single space between two visible ASCII characters.
 PART = 4_000_000
 GAP = re.compile(r"(?<=[!-~]) (?=[!-~])")
-#: Words remembered before the older half is forgotten.
-WORDS = 400_000
+#: Words and pieces remembered, some 200 bytes each, and the longest of them.
+REMEMBERED = 600_000
+LONGEST = 64
+
+#: How byte-level tokenizers cut texts that come without a pattern of their own.
+PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Byte-level vocabularies write printable bytes as themselves, others from U+0100 on.
+PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_SIGNS = {b: b for b in PRINTABLE} | {b: 0x100 + k for k, b in enumerate(sorted({*range(256)} - PRINTABLE))}
+SPACE = chr(BYTE_SIGNS[0x20])
+#: Stands before the first word of a text, which has no space before it.
+FIRST = "\0"
 
 
 def tokenizer_text(name: str, folder: str | None = None) -> str:
@@ -32,100 +48,115 @@ def tokenizer_text(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
-#: How byte-level vocabularies write a space and a line end.
-SPACE, NEWLINE = "\u0120", "\u010a"
+class Memory(dict):
+    """Ids of strings, found on first use."""
+
+    def __init__(self, find):
+        self.find = find
+
+    def __missing__(self, key) -> bytes:
+        ids = self.find(key)
+        if len(key) <= LONGEST:
+            self[key] = ids
+        return ids
 
 
 class Encoder:
     """Encodes texts; strings of special tokens count as ordinary text."""
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.recent: dict = {}
-        self.older: dict = {}
         self.model = self.tokenizer.model
+        steps = json.loads(definition)["pre_tokenizer"].get("pretokenizers", [])
+        own = [s["pattern"]["Regex"] for s in steps if s["type"] == "Split"]
+        self.cut = regex.compile(own[0] if own else PIECES).findall
         #: Whether a leading space changes a word's ids.
-        self.spaced = self._ids([" a"]) != self._ids(["a"])
-        # Ids that part words encoded together. With spaces kept, tokens that
-        # open with white space start a word; else a control sign ends it.
-        vocabulary = self.tokenizer.get_vocab()
-        self.parts = np.zeros(max(vocabulary.values()) + 1, bool)
-        if self.spaced:
-            self.parts[[i for t, i in vocabulary.items() if t[0] in SPACE + NEWLINE]] = True
-        else:
-            self.parts[np.frombuffer(self._ids(["\x01"])[0], "<u4")] = True
+        self.spaced = self._whole(" a") != self._whole("a")
+        self.words = Memory(self._word)
+        self.pieces = Memory(self._piece)
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+    def forget(self) -> None:
+        """Free the memory, which would outlive the task otherwise."""
+        self.words.clear()
+        self.pieces.clear()
 
-    def _words(self, part: str, first: bool) -> list | None:
-        """Keys of the part's words, or None if it has to be encoded whole."""
-        if not self.spaced:
-            return part.encode().split()  # at ASCII white space only
-        part = part if first else part[1:]
-        if " ".join(part.split()) != part.replace("\n", " ") or not part:
-            return None  # white space other than single spaces and line ends
-        words = part.replace("\n", " \n").split(" ")
-        if first:
-            words[0] = "\r" + words[0]
-        return words
-
-    def _text(self, word) -> str:
-        """What a key stands for: a word with the space or line end before it."""
-        if not self.spaced:
-            return word.decode()
-        return word[1:] if word[0] == "\r" else word if word[0] == "\n" else " " + word
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _piece(self, piece: str) -> bytes:
+        if piece.isascii() and piece[0] != "\n":
+            signs = SPACE + piece[1:] if piece[0] == " " else piece
+        else:
+            signs = piece.encode().decode("latin-1").translate(BYTE_SIGNS)
+        return array("I", [t.id for t in self.model.tokenize(signs)]).tobytes()
 
-    def _new(self, words: list) -> list[bytes]:
-        """Ids of words not seen before, many to a call.
+    def _word(self, word: str) -> bytes | None:
+        """Ids of a word, with the space or line end before it where that counts.
 
-        Words of ASCII letters are single pieces and go straight to the model.
+        None if the white space around it or in it belongs to no single word.
         """
-        plain = [w for w in words if w.isalpha() and w.isascii()]
-        first = [w for w in words if w[:1] == "\r"]
-        found = dict(zip(first, self._ids([self._text(w) for w in first]))) if first else {}
-        other = [w for w in words if w not in found and not (w.isalpha() and w.isascii())]
-        for w in plain:
-            piece = SPACE + w if self.spaced else w.decode().lower()
-            found[w] = array("I", [t.id for t in self.model.tokenize(piece)]).tobytes()
-        for i in range(0, len(other), 256):
-            some = other[i : i + 256]
-            found.update(zip(some, self._together([self._text(w) for w in some])))
-        return [found[w] for w in words]
-
-    def _together(self, texts: list[str]) -> list[bytes]:
-        """Like ``_ids``, for words, in one text."""
-        ids = np.array(self.tokenizer.encode(("" if self.spaced else " \x01 ").join([*texts, ""]), add_special_tokens=False).ids, "<u4")
-        marks = np.flatnonzero(self.parts[ids])
-        if len(marks) != len(texts):  # a word without its space, or with the sign
-            return self._ids(texts)
-        starts, ends = (marks, np.append(marks[1:], len(ids))) if self.spaced else (np.append(0, marks[:-1] + 1), marks)
-        raw = ids.tobytes()
-        return [raw[4 * a : 4 * b] for a, b in zip(starts.tolist(), ends.tolist())]
-
-    def _learn(self, words: set) -> None:
-        if len(self.recent) > WORDS:
-            self.older, self.recent = self.recent, {}
-        new = []
-        for w in words.difference(self.recent):
-            if (ids := self.older.get(w)) is None:
-                new.append(w)
-            else:
-                self.recent[w] = ids
-        self.recent.update(zip(new, self._new(new)))
+        before = ""
+        if self.spaced:
+            before = " "
+            if word[:1] in (FIRST, "\n"):
+                before, word = word[0].strip(FIRST), word[1:]
+            if not word or not word.isprintable() and any(map(str.isspace, word)):
+                return None
+        elif not word:
+            return b""
+        # Latin letters change neither by composing nor by their neighbours.
+        if not word.isprintable() or not word.isascii() and (max(word) > "\u024f" or "\u0130" in word):
+            return self._whole(before + word)
+        if not self.spaced:
+            word = word.lower()
+        # Most words are letters, with or without signs after them.
+        letters = word.rstrip(punctuation)
+        if not letters.isalpha():
+            return b"".join(map(self.pieces.__getitem__, self.cut(before + word)))
+        if before == "\n" or self.spaced and not before:
+            ids = (self.pieces[before] if before else b"") + self.pieces[letters]
+        elif letters == word:
+            return self._piece(before + word)
+        else:
+            ids = self.words[letters]
+        return ids + self.pieces[word[len(letters) :]] if letters != word else ids
+
+    def _split(self, parts: list[str], first: list[bool]) -> pa.ListArray:
+        if not self.spaced:
+            return pc.ascii_split_whitespace(pa.array(parts, pa.large_string()))
+        # Single spaces and line ends part words.
+        marked = pa.array([FIRST + p if f else p[1:] for p, f in zip(parts, first)], pa.large_string())
+        return pc.split_pattern(pc.replace_substring(marked, "\n", " \n"), " ")
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers."""
-        parts = [(k, p, i == 0) for k, t in enumerate(texts) for i, p in enumerate(split_text(t))]
-        words = [self._words(p, first) for _, p, first in parts]
-        # Forgetting happens in _learn, so all words of this call are learnt at once.
-        self._learn(set().union(*(w for w in words if w)))
-        found: list[list[bytes]] = [[] for _ in texts]
-        for (k, part, _), w in zip(parts, words):
-            found[k].append(self._ids([part])[0] if w is None else b"".join(map(self.recent.__getitem__, w)))
-        return [np.frombuffer(b"".join(x), "<u4") for x in found]
+        if len(self.words) + len(self.pieces) > REMEMBERED:
+            self.forget()
+        owner, parts, first = zip(*[(k, p, i == 0) for k, t in enumerate(texts) for i, p in enumerate(split_text(t))])
+        split = self._split(parts, first)
+        words = split.flatten().dictionary_encode()
+        gc.disable()  # the many short-lived tokens hold no cycles
+        try:
+            known = [self.words[w] for w in words.dictionary.to_numpy(zero_copy_only=False).tolist()]
+        finally:
+            gc.enable()
+        size = np.array([-1 if x is None else len(x) // 4 for x in known])
+        every = np.frombuffer(b"".join(filter(None, known)), "<u4")
+        # Where the ids of each word in turn stand among those of all known words.
+        word = words.indices.to_numpy()
+        n = np.maximum(size, 0)
+        begin, n = (np.cumsum(n) - n)[word], n[word]
+        ends = np.append(0, np.cumsum(n))
+        ids = every[np.repeat(begin - ends[:-1], n) + np.arange(ends[-1])]
+        odd = np.append(0, np.cumsum(size[word] < 0))
+        bounds = split.offsets.to_numpy()
+        found: list[list[np.ndarray]] = [[] for _ in texts]
+        for k, part, a, b in zip(owner, parts, bounds.tolist(), bounds[1:].tolist()):
+            whole = odd[a] < odd[b] or self.spaced and FIRST in part
+            found[k].append(np.frombuffer(self._whole(part), "<u4") if whole else ids[ends[a] : ends[b]])
+        return [x[0] if len(x) == 1 else np.concatenate(x) for x in found]
 
 
 def split_text(text: str):
@@ -134,10 +165,3 @@ def split_text(text: str):
         yield text[start : gap.start()]
         start = gap.start()
     yield text[start:]
-
-
-@lru_cache(maxsize=2)
-def encoder(definition: str) -> Encoder:
-    """One encoder for each tokenizer and Python worker, kept between tasks."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Encoder(definition)
