@@ -18,7 +18,9 @@ from roofline.operators import evaluate as EV
 from roofline.operators import raster as R
 from roofline.operators import requests as RQ
 from roofline.operators.spatial import box_pairs
+from roofline.plans import heights as H
 from roofline.plans import outputs as O
+from roofline.plans.commits import read_names, write_new_names
 from roofline.plans.workflow import KEYS, ROW, Workflow
 from roofline.sources.tables import Tables
 
@@ -180,7 +182,7 @@ def boundary_buildings_count(spark: SparkSession, folder: str) -> DataFrame:
 def clip_footprints(spark: SparkSession, folder: str) -> DataFrame:
     """Footprints cut to the union of their name's outlines (area > 0), written per name."""
     c = _wf(spark, folder).clipped.select(*KEYS, "dd_h_dak_m", "h_maaiveld", "area", "geom")
-    return O.write_new_names(c, S.new_run_dir(spark, "clipped"))
+    return write_new_names(c, S.new_run_dir(spark, "clipped"))
 
 
 def clip_area_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -361,9 +363,11 @@ def building_heights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def estimate_features(spark: SparkSession, folder: str) -> DataFrame:
-    """GeoJSON feature text of each estimate (WGS 84 geometry), written per name."""
-    f = _wf(spark, folder).features.select(*KEYS, "feature")
-    return O.write_new_names(f, S.new_run_dir(spark, "features"))
+    """GeoJSON feature text of each estimate (WGS 84 geometry), also written as
+    one feature collection per name."""
+    wf, out = _wf(spark, folder), S.new_run_dir(spark, "features")
+    H.write_estimates(wf, out)
+    return read_names(spark, f"{out}/estimates", H.ESTIMATE_SCHEMA, wf.chm_names).select(*KEYS, "feature")
 
 
 # ---------------------------------------------------------------- evaluation

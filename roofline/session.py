@@ -41,32 +41,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
-
-
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Atomic rename on file systems that support it (HDFS, local, ABFS)."""
-    fs, hsrc = _fs(spark, src)
-    jvm = spark.sparkContext._jvm
-    hdst = jvm.org.apache.hadoop.fs.Path(dst)
-    parent = hdst.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    return bool(fs.rename(hsrc, hdst))
-
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run created itself (staging folders only)."""
-    fs, hpath = _fs(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make the ``roofline`` package importable in Python workers.
 

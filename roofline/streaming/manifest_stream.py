@@ -3,8 +3,7 @@
 The manifest is an append-only folder of Parquet files with one ``nl_name``
 column; each file appended by the ingest job becomes part of a micro-batch.
 Every micro-batch runs the heights job for its distinct names. The heights
-job skips names whose estimates are already in place and publishes a name's
-outputs atomically, so a batch replayed after a failure, or a name appended
+job skips finished names and records a name only once its outputs are complete, so a batch replayed after a failure, or a name appended
 twice, adds nothing. Progress (which manifest files were consumed) lives in
 the stream's checkpoint folder; a restarted stream continues from there.
 """

@@ -2,11 +2,14 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import normalise
+from roofline.plans import heights as H
 from roofline.plans import queries as Q
-from roofline.plans.heights import read_estimates, run_heights, written_names
+from roofline.plans.commits import finished_names
+from roofline.plans.heights import read_estimates, run_heights
 from roofline.plans.workflow import Workflow
 from roofline.sources.tables import read_table
 from roofline.streaming.manifest_stream import start_heights_stream
@@ -16,6 +19,10 @@ def _rows(df):
     return normalise(df.select("nl_name", "sheet", "fid", "identificatie", "mean_value").collect())
 
 
+def names(df):
+    return {r.nl_name for r in df.select("nl_name").distinct().collect()}
+
+
 def test_resume_equals_uninterrupted_run(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     want = _rows(Q.building_heights(spark, folder))
@@ -23,14 +30,14 @@ def test_resume_equals_uninterrupted_run(spark, data_dir):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/out"
     first = Workflow(spark, folder).chm_names.agg(F.min("nl_name").alias("nl_name"))
     run_heights(spark, folder, out, names=first)
-    done_first = written_names(spark, out)
-    assert len(done_first) == 1
+    assert finished_names(spark, out).count() == 1
     got = _rows(run_heights(spark, folder, out))
     assert got == want
     # a further rerun finds every name done and changes nothing
     assert _rows(run_heights(spark, folder, out)) == want
-    for table in ("dtm_filled", "chm", "grids", "clipped", "collections", "estimates"):
-        assert written_names(spark, out, table) == written_names(spark, out)
+    done = names(finished_names(spark, out))
+    for table in ("dtm_filled", "chm", "grids"):
+        assert names(spark.read.schema("nl_name string").parquet(f"{out}/{table}")) == done
     # the stored grids describe the stored lines, and every other name has its reason
     grids = spark.read.parquet(f"{out}/grids")
     for product, table in (("filled_terrain", "dtm_filled"), ("height", "chm")):
@@ -41,7 +48,36 @@ def test_resume_equals_uninterrupted_run(spark, data_dir):
         assert both.where("n_rows = rows AND n_cols = least AND n_cols = most AND nodata = 0").count() == both.count() > 0
     report = {r.nl_name for r in spark.read.parquet(f"{out}/report").collect()}
     listed = {r.nl_name for r in Workflow(spark, folder).manifest_names.collect()}
-    assert report == listed - set(written_names(spark, out, "chm"))
+    assert report == listed - done
+
+
+def test_a_stop_after_any_write_does_no_harm(spark, data_dir, monkeypatch):
+    folder = f"{data_dir}/sf0.001"
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/out"
+    one = Workflow(spark, folder).chm_names.agg(F.max("nl_name").alias("nl_name")).checkpoint()
+    want = _rows(Q.building_heights(spark, folder).join(one, "nl_name", "left_semi"))
+    for step in ("write_new_names", "write_estimates", "finish"):
+        with monkeypatch.context() as m:
+            write = getattr(H, step)
+
+            def stop(*given):
+                if step != "finish":
+                    write(*given)
+                raise InterruptedError
+
+            m.setattr(H, step, stop)
+            with pytest.raises(InterruptedError):
+                run_heights(spark, folder, out, names=one)
+        assert read_estimates(spark, out).isEmpty()
+    assert _rows(run_heights(spark, folder, out, names=one)) == want
+
+
+def test_collections_hold_every_estimate(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    got = H.estimate_collections(spark, folder)
+    want = Q.building_heights(spark, folder).select("nl_name", "mean_value")
+    assert normalise(got.select("nl_name", "mean_value").collect()) == normalise(want.collect())
+    assert got.where("size(geom_wgs84) = 0 OR geom_wgs84 IS NULL").isEmpty()
 
 
 def test_counts_of_relations_use_one_request_per_name(spark, data_dir):

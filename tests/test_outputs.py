@@ -6,8 +6,11 @@ import pytest
 
 from conftest import normalise
 from roofline.operators import chm as CH
+from roofline.plans import commits as CM
 from roofline.plans import outputs as O
+from roofline.plans.heights import read_estimates
 from roofline.plans.workflow import ROW, Workflow
+from roofline.sources import geojson as GJ
 
 
 @pytest.fixture(scope="module")
@@ -24,11 +27,11 @@ def test_finished_names_are_kept_and_broken_ones_replaced(spark):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     schema = "nl_name string, v int"
     first = spark.createDataFrame([("007", 1), ("007", 1)], schema)
-    assert sorted(map(tuple, O.write_new_names(first, out).collect())) == [("007", 1), ("007", 1)]
+    assert sorted(map(tuple, CM.write_new_names(first, out).collect())) == [("007", 1), ("007", 1)]
     # a run that stopped before it listed its name
-    O.replace_names(spark.createDataFrame([("b", 9)], schema), f"{out}/rows")
+    CM.replace_names(spark.createDataFrame([("b", 9)], schema), f"{out}/rows")
     more = spark.createDataFrame([("007", 5), ("b", 2)], schema)
-    assert sorted(map(tuple, O.write_new_names(more, out).collect())) == [("007", 1), ("007", 1), ("b", 2)]
+    assert sorted(map(tuple, CM.write_new_names(more, out).collect())) == [("007", 1), ("007", 1), ("b", 2)]
 
 
 def test_terrain_is_found_by_position(spark):
@@ -68,8 +71,25 @@ def test_model_and_grids_cover_what_was_estimated(spark, folder, wf):
     assert len({(r.nl_name, r["product"]) for r in grids}) == len(grids)
 
 
-def test_refresh_keeps_other_names(spark, folder, wf):
-    rows = O.refresh_heights(spark, folder).collect()
+def test_refresh_replaces_what_the_heights_job_wrote(spark, folder, wf):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # one name that is not fetched again, and an old estimate of every name that is
+    other = "other name"
+    old = spark.read.parquet(f"{folder}/refetch_meta.parquet").select("nl_name").distinct().union(
+        spark.createDataFrame([(other,)], "nl_name string")
+    ).selectExpr("nl_name", "'s' as sheet", "-1L as fid", "'i' as identificatie", "1D as mean_value", "'{\"type\": \"Feature\"}' as feature")
+    CM.replace_names(old, f"{out}/estimates")
+    CM.finish(old, out)
+    GJ.write_collections(old, f"{out}/collections")
+    rows = O.refresh(spark, folder, out).collect()
+    counts = {}
+    for r in rows:
+        counts[r.nl_name] = counts.get(r.nl_name, 0) + 1
+    estimates = read_estimates(spark, out)
+    stored = {r.nl_name: r["count"] for r in estimates.groupBy("nl_name").count().collect()}
+    assert counts and stored == {r.nl_name: 1 for r in old.collect()} | counts
+    documents = GJ.read_features(spark, f"{out}/collections").groupBy("file").count().collect()
+    assert sorted(r["count"] for r in documents) == sorted(stored.values())
     again = {r.nl_name for r in spark.read.parquet(f"{folder}/refetch_meta.parquet").collect()}
     assert {r.nl_name for r in rows} <= again
     names = {r.nl_name for r in rows}
