@@ -1,7 +1,9 @@
 """From raw documents to training sequences.
 
 Each stage takes the documents that the stage before kept. All but the last
-return the columns of the documents; the last returns packed pieces.
+return the columns of the documents; the last returns packed pieces. A null text
+counts as empty and goes with the quality rules, as very short texts do. An empty
+table stays empty in every stage.
 """
 
 from __future__ import annotations
@@ -29,7 +31,8 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Every document stays, with the length of its new text. What is left may be
     empty; the mix leaves such documents out.
     """
-    cut = dedup_lines(docs)
+    aside = "removed_spans of the documents"  # a column that the operator names alike
+    cut = dedup_lines(docs.withColumnRenamed("removed_spans", aside))
     if "n_chars" in docs.columns:
         cut = cut.withColumn(
             "n_chars",
@@ -37,13 +40,21 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
             .otherwise(F.length("text"))
             .cast(docs.schema["n_chars"].dataType),
         )
-    return cut.drop("removed_spans")
+    return cut.drop("removed_spans").withColumnRenamed(aside, "removed_spans").select(*docs.columns)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of its five-word shingles."""
-    dropped = stored(link_documents(docs, percent=80).where("not kept").select("doc_id").distinct(), "dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group that shares 80 % of its five-word shingles.
+
+    Of rows that repeat both id and text, one stays. Rows without an id all stay.
+    """
+    links = link_documents(docs, percent=80).where("doc_id IS NOT NULL").groupBy("doc_id")
+    marked = stored(
+        links.agg(F.every("kept").alias("kept"), F.count("*").alias("n")).where("NOT kept OR n > 1"), "dropped"
+    )
+    once = docs.join(marked, "doc_id", "left_anti").select(*docs.columns)
+    again = docs.join(marked.where("kept"), "doc_id", "left_semi").select(*docs.columns)
+    return once.union(again.dropDuplicates(["doc_id", "text"]))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
