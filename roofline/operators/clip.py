@@ -1,10 +1,12 @@
 """Clipping footprints to neighbourhood masks.
 
 Every footprint is compared with the union of its request's outlines (the
-mask). Footprints whose box misses the mask box are outside without further
-work; the rest go through the exact polygon kernel in Arrow batches. To keep
-batches small, a footprint carries only the mask edges whose y-range meets its
-own y-range, which are the only edges that can change its result.
+mask). A grid tells which cells the mask's edges come near. A footprint in other
+cells lies wholly inside or outside, which the edges crossed beside its cell
+decide. Only the rest meet the mask itself and go through the exact polygon
+kernel in Arrow batches. There a footprint carries only the mask edges whose
+y-range meets its own y-range, which are the only edges that can change its
+result.
 """
 
 from __future__ import annotations
@@ -26,6 +28,11 @@ PAIR_RESULT = T.StructType([
 # Relative slack when comparing the clipped area with the footprint area.
 REL_AREA_TOL = 1e-9
 
+# Sides of the grid cells, in map units. A footprint is looked up in the
+# smallest cells that are no smaller than itself.
+CELL_SIDES = tuple(128.0 * 4**k for k in range(7))
+CELL = ("_side", "_gx", "_gy")
+
 
 def _to_mpoly(polys) -> list:
     return [
@@ -188,3 +195,86 @@ def clip_to_mask(df: DataFrame, geom: str = "geom", mask: str = "mask",
         .withColumn("clip_geom", F.col("_cg"))
         .drop("_area", "_full", "_cg")
     )
+
+
+def _mask_edges(masks: DataFrame, key: str) -> DataFrame:
+    """Every edge of every mask with each cell side: key, x1, y1, x2, y2, _side."""
+    edges = F.flatten(F.transform(F.flatten("mask"), G.ring_edges))
+    sides = F.explode(F.array(*[F.lit(s) for s in CELL_SIDES]))
+    return masks.select(key, F.explode(edges).alias("e")).select(key, "e.*", sides.alias("_side"))
+
+
+def _cells_near_edges(edges: DataFrame, key: str) -> DataFrame:
+    """Cells from which a footprint of at most their size can reach an edge.
+
+    A footprint belongs to the cell of its lower-left corner and may reach into
+    the next cell to the right and above.
+    """
+
+    def cells(a, b):
+        low = F.floor((F.least(a, b) - P.EPS) / F.col("_side")) - 1
+        return F.explode(F.sequence(low, F.floor((F.greatest(a, b) + P.EPS) / F.col("_side"))))
+
+    rows = edges.select(key, "_side", "x1", "x2", cells(F.col("y1"), F.col("y2")).alias("_gy"))
+    return rows.select(key, "_side", cells(F.col("x1"), F.col("x2")).alias("_gx"), "_gy").distinct()
+
+
+def _crossings(edges: DataFrame, key: str) -> DataFrame:
+    """Where edges cross the middle of each row of cells, and whether upwards."""
+    x1, y1, x2, y2, side = (F.col(c) for c in ("x1", "y1", "x2", "y2", "_side"))
+    first = F.ceil(F.least(y1, y2) / side - 0.5)
+    last = F.ceil(F.greatest(y1, y2) / side - 0.5) - 1
+    at = (F.col("_gy") + 0.5) * side
+    return (
+        edges.where(first <= last).withColumn("_gy", F.explode(F.sequence(first, last)))
+        .select(key, "_side", "_gy", (x1 + (at - y1) * (x2 - x1) / (y2 - y1)).alias("x"), F.signum(y2 - y1).alias("up"))
+        .groupBy(key, "_side", "_gy").agg(F.collect_list(F.struct("x", "up")).alias("_crossed"))
+    )
+
+
+def clip_to_masks(df: DataFrame, masks: DataFrame, key: str, keep_outside: bool = True) -> DataFrame:
+    """Like :func:`clip_to_mask`, for ``df`` without its masks.
+
+    ``masks`` has ``key``, mask and mask_box. Rows of ``df`` whose key has no
+    mask are left out.
+    """
+    box = G.bounds("geom")
+    size = F.greatest(F.col("_fb.xmax") - F.col("_fb.xmin"), F.col("_fb.ymax") - F.col("_fb.ymin"))
+    side = F.coalesce(*[F.when(size <= s, F.lit(s)) for s in CELL_SIDES])
+    boxed = (
+        df.join(masks.select(key, "mask_box"), key).withColumn("_fb", box)
+        .withColumn("_side", side)
+        .withColumn("_gx", F.floor(F.col("_fb.xmin") / F.col("_side")))
+        .withColumn("_gy", F.floor(F.col("_fb.ymin") / F.col("_side")))
+    )
+    near = F.coalesce(G.bbox_intersects("_fb", "mask_box"), F.lit(False))
+    edges = _mask_edges(masks, key)
+    met = _cells_near_edges(edges, key).withColumn("_edge", F.lit(True))
+    # Footprints larger than all cells go to the kernel as well.
+    placed = boxed.where(near).join(met, [key, *CELL], "left").withColumn(
+        "_edge", F.coalesce("_edge", F.col("_side").isNull())
+    )
+    cut = clip_to_mask(
+        placed.where("_edge").select(*df.columns).join(masks.select(key, "mask", "mask_box"), key), keep_outside=keep_outside
+    )
+    right = F.filter("_crossed", lambda c: c["x"] > (F.col("_gx") + 0.5) * F.col("_side"))
+    turns = F.aggregate(right, F.lit(0.0), lambda n, c: n + c["up"])
+    full = G.area("geom")
+
+    def whole(rows, relation, area):
+        return rows.select(
+            *df.columns, relation.alias("relation"), area.alias("area"), full.alias("full_area"),
+            F.lit(None).cast(G.MPOLY).alias("clip_geom"),
+        )
+
+    clear = placed.where("NOT _edge").join(_crossings(edges, key), [key, "_side", "_gy"], "left").withColumn(
+        "_in", F.coalesce(turns != 0, F.lit(False))
+    )
+    # A footprint without an area shares none with the mask.
+    inside = F.col("_in") & (full > P.AREA_EPS)
+    if not keep_outside:
+        clear = clear.where(inside)
+    found = whole(clear, F.when(inside, "inside").otherwise("outside"), F.when(inside, full).otherwise(0.0))
+    if keep_outside:
+        found = found.unionByName(whole(boxed.where(~near), F.lit("outside"), F.lit(0.0)))
+    return cut.select(*found.columns).unionByName(found)

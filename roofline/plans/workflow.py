@@ -135,9 +135,11 @@ class Workflow:
     # ------------------------------------------------------------ clipping
     @cached_property
     def masks(self) -> DataFrame:
-        m = C.mask_from_outlines(self.outlines, "request_id")
-        srid = self.outlines.groupBy("request_id").agg(F.min("srid").alias("o_srid"))
-        return m.join(srid, "request_id")
+        return self._keep(C.mask_from_outlines(self.outlines, "request_id"))
+
+    @cached_property
+    def outline_crs(self) -> DataFrame:
+        return self.outlines.groupBy("request_id").agg(F.min("srid").alias("o_srid"))
 
     def _in_outline_crs(self, df: DataFrame) -> DataFrame:
         """``geom`` in the outlines' coordinate system, with ``srid`` to match."""
@@ -155,8 +157,8 @@ class Workflow:
 
     def classified(self, buildings: DataFrame) -> DataFrame:
         """``buildings`` (with ``request_id``) as inside, outside or straddling."""
-        b = self._in_outline_crs(buildings.join(self.masks, "request_id"))
-        return C.clip_to_mask(b).select(
+        b = self._in_outline_crs(buildings.join(self.outline_crs, "request_id"))
+        return C.clip_to_masks(b, self.masks, "request_id").select(
             "request_id", "sheet", "fid", "identificatie", "relation"
         )
 
@@ -176,8 +178,8 @@ class Workflow:
         # Footprints without an identifier are told apart by their uncut shape.
         blank = F.col("identificatie").rlike(r"^\s*$")
         nb = nb.withColumn("shape", F.when(blank, F.sha2(F.to_json("geom"), 256)))
-        b = self._in_outline_crs(nb.join(self.masks, "request_id"))
-        c = C.clip_to_mask(b, keep_outside=False).filter(F.col("relation") != "outside")
+        b = self._in_outline_crs(nb.join(self.outline_crs, "request_id"))
+        c = C.clip_to_masks(b, self.masks, "request_id", keep_outside=False).filter(F.col("relation") != "outside")
         geom = F.when(F.col("relation") == "inside", F.col("geom")).otherwise(F.col("clip_geom"))
         return c.select(
             *KEYS, "request_id", "bouwjaar", "dd_h_dak_m", "dd_h_dak_max", "h_maaiveld", "shape", "area",
@@ -286,8 +288,7 @@ class Workflow:
 
     @cached_property
     def zonal_unclipped(self) -> DataFrame:
-        crs = self.outlines.groupBy("request_id").agg(F.min("srid").alias("o_srid"))
-        b = self.name_buildings.join(self.chm_names, "nl_name", "left_semi").join(crs, "request_id")
+        b = self.name_buildings.join(self.chm_names, "nl_name", "left_semi").join(self.outline_crs, "request_id")
         b = self._keep(
             self._in_outline_crs(b).select(*KEYS, "geom", F.monotonically_increasing_id().alias("row_id"))
         )

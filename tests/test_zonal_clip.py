@@ -101,3 +101,33 @@ def test_clip_relation_and_area(spark):
     assert math.isclose(got[2].full_area, 36)
     clipped_area = spark.createDataFrame([(got[2].clip_geom,)], f"g {G.MPOLY}").select(G.area("g")).first()[0]
     assert math.isclose(clipped_area, 20)
+
+
+def test_grid_of_edges_gives_the_same_clip_as_the_whole_mask(spark):
+    rng = np.random.default_rng(3)
+
+    def box(x, y, w, h):
+        return ring((x, y), (x + w, y), (x + w, y + h), (x, y + h))
+
+    hole = box(600, 600, 500, 400)[::-1]
+    outl = spark.createDataFrame(
+        [
+            (1, [[ring((0, 0), (3000, 0), (3000, 400), (1500, 400), (1500, 2900), (0, 2900)), hole]]),  # L with a hole
+            (1, [[box(700, 700, 100, 100)]]),  # another outline inside the hole
+            (2, [[box(-5000, -5000, 12000, 12000)]]),
+        ],
+        f"request_id BIGINT, geom {G.MPOLY}",
+    )
+    made = [(int(r), k, [[box(*map(float, (*rng.uniform(-200, 3100, 2), *rng.choice([8, 90, 700], 2))))]])
+            for r in (1, 2) for k in range(300)]
+    made += [(1, 1000, [[box(-600, -600, 5000, 5000)]]), (2, 1000, [[box(0, 0, 0, 0)]]), (3, 1, [[box(0, 0, 9, 9)]])]
+    b = spark.createDataFrame(made, f"request_id BIGINT, fid BIGINT, geom {G.MPOLY}")
+    masks = C.mask_from_outlines(outl, "request_id")
+    want = {(r.request_id, r.fid): r for r in C.clip_to_mask(b.join(masks, "request_id")).collect()}
+    for keep in (True, False):
+        got = {(r.request_id, r.fid): r for r in C.clip_to_masks(b, masks, "request_id", keep).collect()}
+        assert {k for k, r in want.items() if keep or r.relation != "outside"} <= set(got) <= set(want)
+        for k, r in got.items():
+            assert r.relation == want[k].relation, k
+            assert math.isclose(r.area, want[k].area, abs_tol=1e-6) and math.isclose(r.full_area, want[k].full_area)
+    assert {r.relation for r in want.values()} == {"inside", "outside", "straddles"}
