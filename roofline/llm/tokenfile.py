@@ -50,17 +50,17 @@ def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     escapes = padded[escaped]
     flat = padded.ravel()
     flat[escaped.ravel()] = np.arange(len(escapes), dtype=np.uint64)
-    bits = np.zeros(padded.shape, np.uint8)
-    for k in range(int(flat.max(initial=0)).bit_length()):
-        bits[padded >= np.uint64(1 << k)] = k + 1
+    # Exact up to 53 bits; above, a value may count as one bit wider than it is.
+    bits = np.frexp(padded.astype(np.float64))[1].astype(np.uint8)
     bits[escaped] = 61
     # The widest bits among the next 1, 2, ... values decide which selector fits.
     selector = np.where(escaped, ESCAPE, len(COUNTS)).astype(np.uint8)
     widest, reach = bits.copy(), 1
     for s in range(len(COUNTS) - 1, 0, -1):
         count = COUNTS[s - 1]
-        for k in range(reach, count):
-            np.maximum(widest[:, : stride - k], bits[:, k:], out=widest[:, : stride - k])
+        # Two windows that overlap or touch make the next one.
+        step = count - reach
+        np.maximum(widest[:, : stride - step], widest[:, step:], out=widest[:, : stride - step])
         reach = count
         selector[widest <= 60 // count] = s
     # Walk all blocks at once, a word at a time.
@@ -120,7 +120,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0) ->
         part, chunk = TaskContext.get().partitionId(), 0
         ids, names, total = [], [], 0
         for batch in batches:
-            for piece in slices(batch, "text", 2 << 20):
+            for piece in slices(batch, "text"):
                 found = coder.encode(piece.column("text").to_pylist())
                 for doc_id, own in zip(piece.column("doc_id").to_pylist(), found):
                     ids.append(np.append(own, np.uint32(end_id)))
