@@ -145,7 +145,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int) ->
                 kinds = [pa.int64(), pa.int32(), *[pa.int64()] * 3, pa.bool_(), pa.int32(), pa.int64(), pa.binary()]
                 names = [x.split()[0] for x in PIECES.split(", ")]
                 yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], names=names)
-        coder.forget()
+        coder.close()
 
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
     narrow = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))

@@ -166,7 +166,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 2, length: int = LENGTH)
             if size > 1 << 20:
                 yield batch_of(rows)
                 rows, size = [], 0
-        coder.forget()
+        coder.close()
         if rows:
             yield batch_of(rows)
 

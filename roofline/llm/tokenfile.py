@@ -129,7 +129,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0) ->
                     if total >= CHUNK:
                         yield row(part, chunk, names, ids)
                         ids, names, total, chunk = [], [], 0, chunk + 1
-        coder.forget()
+        coder.close()
         if ids:
             yield row(part, chunk, names, ids)
 

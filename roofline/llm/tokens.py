@@ -78,10 +78,15 @@ class Encoder:
         self.pieces = Memory(self._piece)
 
     def forget(self) -> None:
-        """Free the memory, which would outlive the task otherwise."""
         self.words.clear()
         self.pieces.clear()
 
+    def close(self) -> None:
+        """Free all memory, which would outlive the task otherwise."""
+        self.forget()
+        self.words = self.pieces = None  # they refer back to the encoder
+        pa.default_memory_pool().release_unused()
+
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
