@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -32,10 +35,30 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Python workers outlive their tasks. What they keep for later use would
+    count against the memory of stages that run no Python at all.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only GNU systems have it
+    if trim is not None:
+        trim(0)
+
+
 def map_batches(df: DataFrame, function, schema: str) -> DataFrame:
     """``mapInArrow`` with this package importable on the executors."""
+
+    def run(batches):
+        try:
+            yield from function(batches)
+        finally:
+            release_memory()
+
     ship_package(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(run, schema)
 
 
 def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4 << 20):
@@ -60,17 +83,17 @@ def text_bytes(column: str = "text"):
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))
 
 
-def grouped(batches, key: str):
-    """Groups of rows with equal ``key`` from a sorted stream of Arrow batches."""
+def grouped(batches, *on: str):
+    """Groups of rows with equal values in the columns ``on``, from a stream sorted by them."""
     held: list[pa.RecordBatch] = []
     last = None
     for batch in batches:
         if not batch.num_rows:
             continue
-        keys = batch.column(key).to_numpy(zero_copy_only=False)
-        bounds = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+        keys = np.stack([batch.column(c).to_numpy(zero_copy_only=False) for c in on], 1)
+        bounds = np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1
         for start, stop in zip([0, *bounds], [*bounds, len(keys)]):
-            if held and keys[start] != last:
+            if held and (keys[start] != last).any():
                 yield pa.Table.from_batches(held)
                 held = []
             held.append(batch.slice(start, stop - start))

@@ -14,7 +14,10 @@ Groups of copies never become lists of all pairs: documents with equal sets
 are one node, and in the first rounds each node names just two matches in
 other components, the first and the best. Links found there merge components,
 so few pairs are left for the last round, which tries all that still lie in
-different ones.
+different ones. Long posting lists are compared in blocks. In the first rounds
+each block meets only itself and a leading one; in the last, the largest
+component of a list meets only the documents outside it. So the rows dealt grow
+with the list, not with its square, as long as one component holds most of it.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import block_pairs, grouped, map_batches, read_table, slices, stored, text_bytes
+from .common import grouped, map_batches, read_table, slices, stored, text_bytes
 from .components import components
 
 WORDS = 5
@@ -128,13 +131,13 @@ def signatures(docs: DataFrame) -> DataFrame:
     return stored(map_batches(narrow, run, schema), "signatures")
 
 
-def postings(nodes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """(node, at, value) for the rarest shared pairs of each node; pair counts."""
+def postings(nodes: DataFrame, percent: int) -> DataFrame:
+    """(node, at, value) for the rarest shared pairs of each node."""
     entries = nodes.select("node", F.posexplode("posted").alias("at", "value"))
     common = stored(entries.groupBy("at", "value").agg(F.count("*").alias("held")).where("held > 1"), "postings")
     # Pairs that no other node has are the rarest, so they use up places.
     places = F.lit(1 - least_agreeing(POSTED, percent)) + F.size("shared")
-    kept = (
+    return (
         entries.join(common, ["at", "value"])
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("held", "at", "value"))).alias("shared"))
@@ -142,7 +145,55 @@ def postings(nodes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
         .select("node", F.explode(F.slice("shared", 1, places)).alias("x"))
         .select("node", "x.at", "x.value")
     )
-    return kept, common
+
+
+def deal(rows: DataFrame, every: bool, block: int = BLOCK) -> DataFrame:
+    """Deal the ``rows`` (at, value, node, part) of each posting list to groups.
+
+    With ``every``, any two rows of a list that lie in different components
+    (``part``) meet in one group. Else each row meets a share of the others.
+    No group holds more than about twice ``block`` rows. Lists that lie in one
+    component are left out. Adds ``meeting``, the group in its list, and
+    ``side``: rows of 0 and 1 are compared with each other, rows of 2 among
+    themselves. Partitioned by list and group, and sorted by them.
+    """
+    lists = stored(
+        rows.groupBy("at", "value", "part").agg(F.count("*").alias("n"))
+        .groupBy("at", "value").agg(F.sum("n").alias("held"), F.max(F.struct("n", "part")).alias("most"))
+        .where("held > most.n"),
+        "lists",
+    )
+
+    def blocks(n):
+        return F.ceil(n / F.lit(block)).cast("long")
+
+    def place(n):
+        return F.pmod(F.xxhash64(F.lit(1), "node"), n)
+
+    held, most = F.col("held"), F.col("most.n")
+    if every:
+        # The blocks of the largest component follow those of the other rows.
+        rest, last = blocks(held - most), blocks(held - most) + blocks(most) - 1
+        inside = F.col("part") == F.col("most.part")
+        own = F.when(inside, rest + place(blocks(most))).otherwise(place(rest))
+        others = F.sequence(F.lit(0).cast("long"), F.when(inside, rest - 1).otherwise(last))
+    else:
+        own = place(blocks(held))
+        others = F.when(own == 0, F.sequence(F.lit(0).cast("long"), blocks(held) - 1)).otherwise(
+            F.array(F.lit(0).cast("long"), own)
+        )
+    short = held <= block
+    low, high = F.least("own", "other"), F.greatest("own", "other")
+    return (
+        rows.join(lists, ["at", "value"])
+        .withColumn("own", F.when(short, F.lit(0).cast("long")).otherwise(own))
+        .withColumn("other", F.explode(F.when(short, F.array(F.lit(0).cast("long"))).otherwise(others)))
+        .withColumn("meeting", F.shiftleft(low, 32) + high)
+        .withColumn("side", F.when(low == high, 2).when(F.col("own") == low, 0).otherwise(1))
+        .drop("held", "most", "own", "other")
+        .repartition("at", "value", "meeting")
+        .sortWithinPartitions("at", "value", "meeting")
+    )
 
 
 def agreeing(own: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -178,7 +229,7 @@ def candidate_pairs(every: bool, percent: int):
     matches = least_agreeing(COORDINATES, percent)
 
     def run(batches):
-        for group in grouped(batches, "meeting"):
+        for group in grouped(batches, "at", "value", "meeting"):
             n = len(group)
             if n < 2:
                 continue
@@ -219,24 +270,21 @@ def confirm(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """
 
     def run(batches):
-        for group in grouped(batches, "pair"):
+        for group in grouped(batches, "high", "low"):
             first, second = shingle_sets(group.column("text").to_pylist())
             both = len(np.intersect1d(first, second, assume_unique=True))
             if both and 100 * both >= percent * (len(first) + len(second) - both):
                 ends = group.column("doc_id").to_pylist()
                 yield pa.RecordBatch.from_arrays([pa.array([max(ends)]), pa.array([min(ends)])], names=["high", "low"])
 
-    ends = pairs.select(
-        F.xxhash64("high", "low").alias("pair"), F.explode(F.array("high", "low")).alias("doc_id")
-    )
     texts = (
-        docs.join(ends, "doc_id")
-        .select("pair", "doc_id", "text")
-        .repartition("pair")
+        docs.join(pairs.select("high", "low", F.explode(F.array("high", "low")).alias("doc_id")), "doc_id")
+        .select("high", "low", "doc_id", "text")
+        .repartition("high", "low")
         # Rows may repeat an id; each pair needs its text once.
-        .groupBy("pair", "doc_id")
+        .groupBy("high", "low", "doc_id")
         .agg(F.min("text").alias("text"))
-        .sortWithinPartitions("pair", "doc_id")
+        .sortWithinPartitions("high", "low", "doc_id")
     )
     return stored(map_batches(texts, run, "high long, low long"), "confirmed")
 
@@ -262,16 +310,14 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         ),
         "shingle-sets",
     )
-    kept, common = postings(classes, percent)
-    posted = stored(kept.join(classes.select("node", "n_shingles", "signature", "parities"), "node"), "posted")
+    posted = stored(postings(classes, percent).join(classes.select("node", "n_shingles", "signature", "parities"), "node"), "posted")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
     links, roots = None, None
     for every in (False, False, True):
         rows = posted.withColumn("part", F.col("node"))
         if roots is not None:
             rows = posted.join(roots, "node", "left").withColumn("part", F.coalesce("root", "node")).drop("root")
-        dealt = block_pairs(rows, common, ["at", "value"], "node", BLOCK)
-        pairs = stored(map_batches(dealt, candidate_pairs(every, percent), "high long, low long").distinct(), "pairs")
+        pairs = stored(map_batches(deal(rows, every), candidate_pairs(every, percent), "high long, low long").distinct(), "pairs")
         if roots is not None and pairs.isEmpty():
             break
         found = confirm(texts, pairs, percent)

@@ -401,3 +401,35 @@ def test_empty_tables_give_empty_results(spark):
         pii.find_personal_data(none), suffixes.remove_repeats(none), neardup.link_documents(none), embeddings.link_vectors(vectors),
     ):
         assert result.count() == 0
+
+
+@pytest.mark.parametrize("every", [False, True])
+def test_rows_dealt_grow_with_a_group_of_copies(spark, every):
+    def dealt(n):
+        # One list of near copies: all apart at first, later in one component but for three.
+        part = "IF(id < 3, id, 3)" if every else "id"
+        rows = spark.range(n).selectExpr("1 at", "7 value", "id node", f"{part} part")
+        return neardup.deal(rows, every).count()
+
+    assert dealt(20_000) < 5 * dealt(5_000) and dealt(20_000) < 80_000
+
+
+def test_all_pairs_of_different_components_meet(spark):
+    part = {k: min(k % 7, 4) for k in range(60)}
+    rows = spark.createDataFrame([(1, 7, k, p) for k, p in part.items()], "at int, value int, node long, part long")
+    met = {}
+    for r in neardup.deal(rows, True, block=8).collect():
+        met.setdefault(r.meeting, []).append((r.node, r.side))
+    pairs = [
+        (a, b)
+        for group in met.values()
+        for a, s in group
+        for b, t in group
+        if a < b and part[a] != part[b] and (s == t == 2 or s != t)
+    ]
+    assert sorted(pairs) == [(a, b) for a in part for b in part if a < b and part[a] != part[b]]
+
+
+def test_lists_within_one_component_are_left_out(spark):
+    rows = spark.range(5000).selectExpr("1 at", "7 value", "id node", "0L part")
+    assert neardup.deal(rows, True).count() == 0
