@@ -60,6 +60,11 @@ def source_targets(sizes: DataFrame, weights, share: float, most: float) -> Data
     )
 
 
+def row_hash() -> Column:
+    """Decides which documents of a source are taken; null ids are told apart by their texts."""
+    return F.when(F.col("doc_id").isNull(), hash_of(F.col("text"))).otherwise(hash_of(F.col("doc_id")))
+
+
 def source_cuts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """``targets`` with ``whole`` (times every document is taken) and ``below``.
 
@@ -133,11 +138,11 @@ def mix(docs: DataFrame, weights=WEIGHTS, share: float = 1.5, most: float = 2.0)
 
     Returns doc_id, size (words), source_size, target and taken (words, repeats
     counted). A null text has size 0; null sources form one source, placed
-    last; rows with equal ids are taken together. Other columns are ignored.
+    last; rows with equal ids are taken together, null ids if their texts are equal. Other columns are ignored.
     """
     sizes = stored(
         docs.select(
-            F.col("doc_id"), F.col("source"), hash_of(F.col("doc_id")).alias("hash"),
+            F.col("doc_id"), F.col("source"), row_hash().alias("hash"),
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         ),
         "mix-sizes",
@@ -154,11 +159,11 @@ def mixed_documents(docs: DataFrame, weights=WEIGHTS, share: float = 1.5, most:
     Documents without a word add nothing to a mix and are left out.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sizes = stored(docs.select("source", hash_of(F.col("doc_id")).alias("hash"), size.alias("size")), "mix-sizes")
+    sizes = stored(docs.select("source", row_hash().alias("hash"), size.alias("size")), "mix-sizes")
     cuts = source_cuts(sizes, source_targets(sizes, weights, share, most)).select(
         F.col("source").alias("of"), "whole", "below"
     )
-    rows = docs.select(F.struct("*").alias("row"), hash_of(F.col("doc_id")).alias("hash"))
+    rows = docs.select(F.struct("*").alias("row"), row_hash().alias("hash"))
     return (
         rows.where(F.col("row.text").rlike(r"[^\x20\x09-\x0D]"))
         .join(cuts, F.col("row.source").eqNullSafe(F.col("of")))

@@ -433,3 +433,11 @@ def test_all_pairs_of_different_components_meet(spark):
 def test_lists_within_one_component_are_left_out(spark):
     rows = spark.range(5000).selectExpr("1 at", "7 value", "id node", "0L part")
     assert neardup.deal(rows, True).count() == 0
+
+
+def test_rows_without_id_are_mixed_one_by_one(spark):
+    rows = [(None, f"w{k} " * 6, s) for s in "ab" for k in range(50)]
+    taken = {}
+    for r in mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect():
+        taken.setdefault(r.target, []).append(r.taken)
+    assert all(abs(sum(t) - target) <= 6 for target, t in taken.items())
