@@ -30,6 +30,8 @@ MPOLY_TYPE = T.ArrayType(T.ArrayType(T.ArrayType(POINT_TYPE)))
 
 # Points closer than this (metres) to a segment count as lying on it.
 ON_EDGE_EPS = 1e-9
+# How far (metres) from an outline its two sides are looked at.
+SIDE_STEP = 1e-6
 
 
 def _empty(type_ddl: str) -> Column:
@@ -250,6 +252,63 @@ def on_boundary(geom_edges, px, py, eps: float = ON_EDGE_EPS) -> Column:
     return F.exists(col(geom_edges), near)
 
 
+def _middles(own, other) -> Column:
+    """Middles of the pieces of the edges ``own``, cut by the lines through ``other``.
+
+    No piece crosses an edge of ``other``, so its middle tells where all of it
+    lies. ``nx`` and ``ny`` are a step of ``SIDE_STEP`` across the piece.
+    """
+
+    def pieces(e):
+        dx, dy = e["x2"] - e["x1"], e["y2"] - e["y1"]
+        step = SIDE_STEP / F.greatest(F.sqrt(dx * dx + dy * dy), F.lit(SIDE_STEP))
+
+        def place(o):
+            ox, oy = o["x2"] - o["x1"], o["y2"] - o["y1"]
+            turn = dx * oy - dy * ox
+            return F.when(turn != 0, ((o["x1"] - e["x1"]) * oy - (o["y1"] - e["y1"]) * ox) / turn)
+
+        cuts = F.filter(F.transform(other, place), lambda t: (t > 0) & (t < 1))
+        ends = F.array_sort(F.concat(F.array(F.lit(0.0)), cuts, F.array(F.lit(1.0))))
+
+        def middle(t, i):
+            half = (t[i] + t[i + 1]) / 2
+            return F.struct(
+                (e["x1"] + half * dx).alias("x"), (e["y1"] + half * dy).alias("y"),
+                (-dy * step).alias("nx"), (dx * step).alias("ny"),
+            )
+
+        # The one-element array keeps the cuts from being worked out for every piece.
+        return F.flatten(F.transform(
+            F.array(ends),
+            lambda t: F.transform(F.sequence(F.lit(0), F.size(t) - 2), lambda i: middle(t, i)),
+        ))
+
+    return F.flatten(F.transform(own, pieces))
+
+
+def within(own, container) -> Column:
+    """Whether a geometry lies in another one, borders included; both as :func:`edges`.
+
+    Right for containers of any shape: along the whole outline its inner side
+    must lie in the container, and no border of the container, such as a hole,
+    may lie inside.
+    """
+    own, container = col(own), col(container)
+
+    def kept(m, side):
+        x, y = m["x"] + side * m["nx"], m["y"] + side * m["ny"]
+        inner = contains_point(own, x, y) & ~on_boundary(own, x, y)
+        return ~inner | contains_point(container, x, y) | on_boundary(container, x, y)
+
+    stays = F.forall(_middles(own, container), lambda m: kept(m, 1) & kept(m, -1))
+    holed = F.exists(
+        _middles(container, own),
+        lambda m: contains_point(own, m["x"], m["y"]) & ~on_boundary(own, m["x"], m["y"]),
+    )
+    return stays & ~holed
+
+
 def oriented(geom) -> Column:
     """Same geometry with outer rings counter-clockwise and holes clockwise."""
 

@@ -3,8 +3,8 @@
 A request whose outline lies wholly inside a sheet reads only the first such
 sheet (smallest code, then smallest sheet number). Otherwise the sheet that
 holds the request centre strictly inside is read together with every sheet
-touching it. Sheets are map tiles: the containment test treats them as convex
-polygons (the index is a tiling of rectangles).
+touching it. Sheets may have any shape; for rectangles, the usual map tile, the
+boxes alone decide.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ def _sheets(sheet: DataFrame) -> DataFrame:
 def within(outl: DataFrame, sheet: DataFrame) -> DataFrame:
     """``request_id, bu_code, kaartblad_nr, suffix`` for closed containment."""
     s = _sheets(sheet).withColumn("_cell", F.explode(box_cells("s_box", SHEET_CELL)))
-    o = outl.select("request_id", "bu_code", "geom", G.bounds("geom").alias("o_box"))
+    o = outl.select("request_id", "bu_code", G.edges("geom").alias("o_edges"), G.bounds("geom").alias("o_box"))
     o = o.withColumn("_cell", point_cell("o_box.xmin", "o_box.ymin", SHEET_CELL))
     j = o.join(s, "_cell").filter(
         (F.col("o_box.xmin") >= F.col("s_box.xmin"))
@@ -45,11 +45,7 @@ def within(outl: DataFrame, sheet: DataFrame) -> DataFrame:
         & (F.col("o_box.ymin") >= F.col("s_box.ymin"))
         & (F.col("o_box.ymax") <= F.col("s_box.ymax"))
     )
-    inside = F.forall(
-        G.vertices("geom"),
-        lambda v: G.contains_point("s_edges", v["x"], v["y"])
-        | G.on_boundary("s_edges", v["x"], v["y"]),
-    )
+    inside = is_box("s_geom", "s_box") | G.within("o_edges", "s_edges")
     return j.filter(inside).select(
         "request_id", "bu_code", "kaartblad_nr", suffix("kaartblad_nr").alias("suffix")
     )
