@@ -3,196 +3,210 @@
 A hole ``(r, c)`` takes the value of the known cell minimising
 ``(row - r)^2 + (col - c)^2`` in index units, ties to the smaller source row,
 then the smaller source column. This is a separable Euclidean distance
-transform (Saito & Toriwaki 1994; Felzenszwalb & Huttenlocher 2012):
-
-1. per grid column, window functions find the nearest known cell above and
-   below every cell (``last``/``first`` ignoring nulls over the column's rows);
-2. per grid line, the lower envelope of the parabolas
-   ``(c - c')^2 + g(c')`` gives each hole its nearest known cell exactly, in
-   time linear in the line width whatever the size of the gap.
-
-Stage 1 shuffles cells by ``(raster, column)``, stage 2 by ``(raster, line)``;
-both groups are bounded by the raster's dimensions, never by its area.
-Lines without holes skip both stages and pass through unchanged.
+transform (Saito & Toriwaki 1994; Felzenszwalb & Huttenlocher 2012) over bands
+of lines:
+
+1. each band notes the first and last known cell of every column;
+2. these are passed on from band to band, so that each band learns the nearest
+   known cells above and below it;
+3. each band finds the nearest known cell in the column of every cell. Along a
+   line, the lower envelope of the parabolas ``(c - c')^2 + g(c')`` then gives
+   each hole its nearest known cell, in time linear in the width of the gap.
+
+Lines stay arrays throughout. A task holds one band of one raster in steps 1
+and 3, and a few columns of band edges in step 2. Rasters without holes skip all
+steps, and lines without holes pass through unchanged.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from roofline.operators import raster as R
 
-FILLED = T.StructType([
-    T.StructField("vals", T.ArrayType(T.FloatType())),
-    T.StructField("hole_col", T.ArrayType(T.IntegerType())),
-    T.StructField("src_row", T.ArrayType(T.IntegerType())),
-    T.StructField("src_col", T.ArrayType(T.IntegerType())),
-    T.StructField("d2", T.ArrayType(T.LongType())),
-    T.StructField("v", T.ArrayType(T.FloatType())),
-])
-
-
-def envelope_fill(row: int, cols, known, raw, src_row, src_v):
-    """Fill the holes of one grid line from per-column vertical nearest cells.
-
-    ``cols`` sorted column indices; ``known`` flags; ``raw`` values;
-    ``src_row``/``src_v``: nearest known cell of the same column (NaN row when
-    the column has none). Returns the filled line and, per hole, the chosen
-    source cell, squared distance and value.
+#: Lines in a band.
+BAND = 256
+#: Columns whose band edges are passed on together.
+CHUNK = 4096
+
+EDGES = (
+    "nl_name string, band int, chunk int, first_row array<int>, first_v array<float>, "
+    "last_row array<int>, last_v array<float>"
+)
+CARRIED = (
+    "nl_name string, band int, chunk int, above_row array<int>, above_v array<float>, "
+    "below_row array<int>, below_v array<float>"
+)
+FILLED = (
+    "nl_name string, row int, vals array<float>, hole_col array<int>, src_row array<int>, "
+    "src_col array<int>, d2 array<bigint>"
+)
+HOLES = "array<struct<col:int,src_row:int,src_col:int,d2:bigint,v:float>>"
+
+
+def padded(arrays, fill, dtype) -> np.ndarray:
+    """Arrays of any length as the rows of one matrix; None counts as empty."""
+    arrays = [() if a is None else a for a in arrays]
+    out = np.full((len(arrays), max(map(len, arrays), default=0)), fill, dtype)
+    for line, a in zip(out, arrays):
+        line[: len(a)] = a
+    return out
+
+
+def band_cells(lines: pd.DataFrame):
+    """Row numbers, values and known flags of a band, from north to south."""
+    lines = lines.sort_values("row")
+    vals = padded(lines["vals"], np.nan, np.float32)
+    known = ~np.isnan(vals)
+    nodata = lines["nodata"].iloc[0]
+    if not pd.isna(nodata):
+        known &= vals != np.float32(nodata)
+    return lines, lines["row"].to_numpy(np.int32), vals, known
+
+
+def band_edges(key: tuple, lines: pd.DataFrame, chunk: int = CHUNK) -> pd.DataFrame:
+    """First and last known cell of each column; row -1 where there is none."""
+    _, rows, vals, known = band_cells(lines)
+    some, at = known.any(axis=0), np.arange(vals.shape[1])
+    out = {"first": known.argmax(axis=0), "last": len(rows) - 1 - known[::-1].argmax(axis=0)}
+    found = []
+    for k, start in enumerate(range(0, vals.shape[1], chunk)):
+        part = slice(start, start + chunk)
+        cells = []
+        for i in out.values():
+            cells += [np.where(some, rows[i], -1)[part], np.where(some, vals[i, at], 0)[part]]
+        found.append((*key, k, *cells))
+    return pd.DataFrame(found, columns=["nl_name", "band", "chunk", "first_row", "first_v", "last_row", "last_v"])
+
+
+def pass_on(key: tuple, edges: pd.DataFrame) -> pd.DataFrame:
+    """For each band, the nearest known cells in the bands above and below it."""
+    edges = edges.sort_values("band")
+    out = edges[["nl_name", "band", "chunk"]].copy()
+    for side, edge, order in (("above", "last", 1), ("below", "first", -1)):
+        rows, vals = padded(edges[f"{edge}_row"], -1, np.int32)[::order], padded(edges[f"{edge}_v"], 0, np.float32)[::order]
+        row, v = np.full(rows.shape[1], -1, np.int32), np.zeros(rows.shape[1], np.float32)
+        seen = []
+        for r, x in zip(rows, vals):
+            seen.append((row, v))
+            row, v = np.where(r >= 0, r, row), np.where(r >= 0, x, v)
+        out[f"{side}_row"], out[f"{side}_v"] = ([s[i] for s in seen[::order]] for i in (0, 1))
+    return out
+
+
+def nearest_columns(first: int, row: int, rows: list) -> list:
+    """For each column, the column whose known cell is nearest to it in line ``row``.
+
+    ``rows`` holds the row of the known cell nearest to the line in each column
+    from ``first`` on, -1 where there is none. Empty without any known cell.
     """
-    cols = np.asarray(cols, dtype=np.int64)
-    known = np.asarray(known, dtype=bool)
-    vals = np.where(known, np.asarray(raw, dtype=np.float32), np.float32(0.0)).astype(np.float32)
-    srow = np.asarray(src_row, dtype=float)
-    has = ~np.isnan(srow)
-    p = cols[has]
-    pr = srow[has].astype(np.int64)
-    pv = np.asarray(src_v, dtype=np.float32)[has]
-    g = (pr - row) ** 2
-    holes = cols[~known]
-    out_c, out_r, out_sc, out_d, out_v = [], [], [], [], []
-    if len(p) == 0 or len(holes) == 0:
-        return vals, out_c, out_r, out_sc, out_d, out_v
-    pl = p.tolist()
-    gl = g.tolist()
-    rl = pr.tolist()
-    # Lower envelope with lexicographic ties (d2, src_row, src_col); z[k] is
-    # the first integer column from which parabola v[k] wins.
-    v: list[int] = []
-    z: list[float] = []
-    for q in range(len(pl)):
-        while v:
-            k = v[-1]
-            num = (gl[q] + pl[q] * pl[q]) - (gl[k] + pl[k] * pl[k])
-            den = 2 * (pl[q] - pl[k])
-            fl, rem = divmod(num, den)
-            if rem == 0 and (rl[q], pl[q]) < (rl[k], pl[k]):
-                t = fl
+    # Lower envelope: from column ``starts[k]`` on, the cell of ``best[k]`` wins.
+    best, starts = [], []
+    for col, r in enumerate(rows, first):
+        if r < 0:
+            continue
+        g = (r - row) ** 2
+        start = first
+        while best:
+            k, rk, gk = best[-1]
+            whole, rest = divmod(g + col * col - gk - k * k, 2 * (col - k))
+            # Where both are equally far, the smaller row wins, then the smaller column.
+            start = whole if rest == 0 and r < rk else whole + 1
+            if start > starts[-1]:
+                break
+            best.pop()
+            starts.pop()
+            start = first
+        best.append((col, r, g))
+        starts.append(start)
+    found = []
+    for k, (col, _, _) in enumerate(best):
+        end = first + len(rows)
+        stop = min(starts[k + 1], end) if k + 1 < len(best) else end
+        found += [col] * (stop - max(starts[k], first))
+    return found
+
+
+def fill_band(key: tuple, lines: pd.DataFrame, carried: pd.DataFrame) -> pd.DataFrame:
+    """Fill the lines of a band that have holes."""
+    columns = ["nl_name", "row", "vals", "hole_col", "src_row", "src_col", "d2"]
+    if not len(lines) or not lines["holes"].any():
+        return pd.DataFrame(columns=columns)
+    lines, rows, vals, known = band_cells(lines)
+    n, width = vals.shape
+    sides = {}
+    carried = carried.sort_values("chunk")
+    for side in ("above", "below"):
+        sides[side] = [np.concatenate(list(carried[f"{side}_{x}"]))[:width] for x in ("row", "v")]
+    # The row before and after the band's own stand for the cells carried in.
+    at = np.arange(1, n + 1, dtype=np.int32)[:, None]
+    up = np.maximum.accumulate(np.where(known, at, 0), axis=0)
+    down = np.minimum.accumulate(np.where(known, at, n + 1)[::-1], axis=0)[::-1]
+    own = np.broadcast_to(rows[:, None], vals.shape)
+    all_rows = np.vstack([sides["above"][0], own, sides["below"][0]])
+    all_vals = np.vstack([sides["above"][1], vals, sides["below"][1]])
+    cols = np.arange(width)
+    above, below = all_rows[up, cols], all_rows[down, cols]
+    lower = (above < 0) | ((below >= 0) & (below - own < own - above))
+    src_row, src_v = np.where(lower, below, above), all_vals[np.where(lower, down, up), cols]
+
+    out = []
+    for i in np.flatnonzero(lines["holes"].to_numpy(bool)):
+        size, row = len(lines["vals"].iloc[i]), int(rows[i])
+        turns = np.flatnonzero(np.diff(np.concatenate([[True], known[i, :size], [True]]).astype(np.int8)))
+        line = vals[i, :size].copy()
+        holes, sources = [], []
+        for a, b in turns.reshape(-1, 2).tolist():
+            # No cell beyond the known ones beside a gap can be nearer than they are.
+            first = max(a - 1, 0)
+            near = nearest_columns(first, row, src_row[i, first : min(b + 1, size)].tolist())
+            if near:
+                holes.append(np.arange(a, b))
+                sources.append(np.array(near[a - first : b - first]))
             else:
-                t = fl + 1
-            if t <= z[-1]:
-                v.pop()
-                z.pop()
-                continue
-            break
-        if not v:
-            v.append(q)
-            z.append(-np.inf)
-        else:
-            v.append(q)
-            z.append(t)
-    pos = {int(c): i for i, c in enumerate(cols.tolist())}
-    k = 0
-    for c in holes.tolist():
-        while k + 1 < len(v) and z[k + 1] <= c:
-            k += 1
-        w = v[k]
-        d2 = (c - pl[w]) ** 2 + gl[w]
-        out_c.append(int(c))
-        out_r.append(int(rl[w]))
-        out_sc.append(int(pl[w]))
-        out_d.append(int(d2))
-        out_v.append(float(pv[w]))
-        vals[pos[int(c)]] = pv[w]
-    return vals, out_c, out_r, out_sc, out_d, out_v
-
-
-@pandas_udf(FILLED)
-def _fill_lines(row: pd.Series, line: pd.DataFrame) -> pd.DataFrame:
-    res = {k: [] for k in ("vals", "hole_col", "src_row", "src_col", "d2", "v")}
-    for i in range(len(row)):
-        ln = line.iloc[i]
-        vals, c, r, sc, d, v = envelope_fill(
-            int(row.iloc[i]), ln["col"], ln["known"], ln["raw"], ln["src_row"], ln["src_v"]
-        )
-        res["vals"].append(vals.tolist())
-        res["hole_col"].append(c)
-        res["src_row"].append(r)
-        res["src_col"].append(sc)
-        res["d2"].append(d)
-        res["v"].append(v)
-    return pd.DataFrame(res)
-
-
-# Kept out of optimizer rewrites that would move it into other expressions.
-_fill_lines = _fill_lines.asNondeterministic()
-
-
-def fill_terrain(raster_meta: DataFrame, raster_line: DataFrame) -> DataFrame:
+                line[a:b] = 0
+        hole = np.concatenate(holes) if holes else np.zeros(0, np.int64)
+        source = np.concatenate(sources) if sources else np.zeros(0, np.int64)
+        found = src_row[i, source]
+        line[hole] = src_v[i, source]
+        out.append((key[0], row, line, hole, found, source, (hole - source) ** 2 + (found.astype(np.int64) - row) ** 2))
+    return pd.DataFrame(out, columns=columns)
+
+
+def fill_terrain(raster_meta: DataFrame, raster_line: DataFrame, band: int = BAND, chunk: int = CHUNK) -> DataFrame:
     """Filled terrain lines: ``nl_name, row, vals, holes`` per terrain line.
 
     ``holes`` is ``array<struct<col, src_row, src_col, d2, v>>`` (empty for
     lines without holes and for rasters without any known cell, whose holes
-    are written as 0).
+    are written as 0). A null cell is a hole. Tasks hold ``band`` lines, and the
+    edges of ``chunk`` columns.
     """
     lm = R.lines_with_meta(raster_meta, raster_line).filter(F.col("coverage") == R.DTM)
-    lm = lm.withColumn(
-        "_holes", F.exists("vals", lambda x: R.is_missing(x, F.col("nodata")))
-    )
-    clean = lm.filter(~F.col("_holes")).select(
-        "nl_name", "row", "vals",
-        F.array().cast("array<struct<col:int,src_row:int,src_col:int,d2:bigint,v:float>>").alias(
-            "holes"
-        ),
+    hole = F.exists("vals", lambda x: F.coalesce(R.is_missing(x, F.col("nodata")), F.lit(True)))
+    lines = lm.select(
+        "nl_name", "row", "vals", "nodata", F.coalesce(hole, F.lit(False)).alias("holes"),
+        F.floor(F.col("row") / band).cast("int").alias("band"),
     )
-    cells = lm.select(
-        "nl_name", "row", "_holes", F.posexplode("vals").alias("col", "raw"),
-        "nodata",
-    ).withColumn("known", ~R.is_missing(F.col("raw"), F.col("nodata")))
-    src = F.when(F.col("known"), F.struct(F.col("row").alias("r"), F.col("raw").alias("v")))
-    w = Window.partitionBy("nl_name", "col").orderBy("row")
-    above = F.last(src, ignorenulls=True).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    below = F.first(src, ignorenulls=True).over(
-        w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    )
-    vert = cells.withColumn("_a", above).withColumn("_b", below)
-    da = F.col("row") - F.col("_a.r")
-    db = F.col("_b.r") - F.col("row")
-    near = (
-        F.when(F.col("_a").isNull(), F.col("_b"))
-        .when(F.col("_b").isNull(), F.col("_a"))
-        .when(da <= db, F.col("_a"))
-        .otherwise(F.col("_b"))
-    )
-    per_line = (
-        vert.filter("_holes")
-        .withColumn("_n", near)
-        .groupBy("nl_name", "row")
-        .agg(
-            F.array_sort(
-                F.collect_list(
-                    F.struct("col", "known", "raw", F.col("_n.r").alias("sr"), F.col("_n.v").alias("sv"))
-                )
-            ).alias("_c")
-        )
-    )
-    line = F.struct(
-        F.transform("_c", lambda s: s["col"]).alias("col"),
-        F.transform("_c", lambda s: s["known"]).alias("known"),
-        F.transform("_c", lambda s: s["raw"]).alias("raw"),
-        F.transform("_c", lambda s: s["sr"]).alias("src_row"),
-        F.transform("_c", lambda s: s["sv"]).alias("src_v"),
-    )
-    filled = per_line.select("nl_name", "row", _fill_lines(F.col("row"), line).alias("f"))
+    clean = lines.where("NOT holes").select("nl_name", "row", "vals", F.array().cast(HOLES).alias("holes"))
+    gaps = lines.join(lines.where("holes").select("nl_name").distinct(), "nl_name", "left_semi")
+    bands = gaps.groupBy("nl_name", "band")
+
+    def edges(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        return band_edges(key, rows, chunk)
+
+    carried = bands.applyInPandas(edges, EDGES).groupBy("nl_name", "chunk").applyInPandas(pass_on, CARRIED)
+    filled = bands.cogroup(carried.groupBy("nl_name", "band")).applyInPandas(fill_band, FILLED)
     holes = F.transform(
-        F.arrays_zip(
-            F.col("f.hole_col").alias("col"), F.col("f.src_row").alias("src_row"),
-            F.col("f.src_col").alias("src_col"), F.col("f.d2").alias("d2"), F.col("f.v").alias("v"),
-        ),
+        F.arrays_zip("hole_col", "src_row", "src_col", "d2"),
         lambda s: F.struct(
-            s["col"].alias("col"), s["src_row"].alias("src_row"), s["src_col"].alias("src_col"),
-            s["d2"].alias("d2"), s["v"].alias("v"),
+            s["hole_col"].alias("col"), s["src_row"].alias("src_row"), s["src_col"].alias("src_col"),
+            s["d2"].alias("d2"), F.get("vals", s["hole_col"]).alias("v"),
         ),
     )
-    filled = filled.select("nl_name", "row", F.col("f.vals").alias("vals"), holes.alias("holes"))
-    return clean.unionByName(filled)
+    return clean.unionByName(filled.select("nl_name", "row", "vals", holes.alias("holes")))
 
 
 def known_terrain_names(raster_meta: DataFrame, raster_line: DataFrame) -> DataFrame:

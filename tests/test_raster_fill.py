@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from roofline.operators import chm as CH
 from roofline.operators import fill as FI
@@ -44,10 +45,12 @@ def _frames(spark, grids):
     return spark.createDataFrame(meta, META), spark.createDataFrame(lines, LINE)
 
 
-def test_fill_matches_brute_force(spark):
-    grids = {"a": _grid(1, 12, 15, 0.3), "b": _grid(2, 9, 20, 0.6)}
+@pytest.mark.parametrize("band, chunk", [(256, 4096), (3, 4), (1, 1)])
+def test_fill_matches_brute_force(spark, band, chunk):
+    grids = {"a": _grid(1, 12, 15, 0.3), "b": _grid(2, 9, 20, 0.6), "c": _grid(3, 40, 11, 0.97),
+             "whole": np.arange(12, dtype=np.float32).reshape(3, 4)}
     meta, lines = _frames(spark, grids)
-    f = FI.fill_terrain(meta, lines)
+    f = FI.fill_terrain(meta, lines, band, chunk).cache()
     holes = f.selectExpr("nl_name", "row", "explode(holes) AS h").selectExpr(
         "nl_name", "row", "h.col", "h.src_row", "h.src_col", "h.d2", "h.v"
     ).collect()
