@@ -130,4 +130,14 @@ def test_grid_of_edges_gives_the_same_clip_as_the_whole_mask(spark):
         for k, r in got.items():
             assert r.relation == want[k].relation, k
             assert math.isclose(r.area, want[k].area, abs_tol=1e-6) and math.isclose(r.full_area, want[k].full_area)
+
+    # Only pairs whose files are wanted are compared, and those away from the mask not at all.
+    files = b.withColumn("sheet", F.concat(F.lit("s"), F.col("request_id"))).withColumnRenamed("request_id", "own")
+    wanted = spark.createDataFrame([(1, "s1"), (2, "s2"), (2, "s2"), (2, "s9")], "request_id BIGINT, sheet STRING")
+    rows = C.clip_met(files, wanted, masks, "request_id", ["sheet"]).where("relation <> 'outside'").collect()
+    assert {(r.request_id, r.fid) for r in rows} == {k for k, r in want.items() if r.relation != "outside"}
+    assert len(rows) == len({(r.request_id, r.fid) for r in rows}) and all(r.own == r.request_id for r in rows)
+    for r in rows:
+        k = (r.request_id, r.fid)
+        assert r.relation == want[k].relation and math.isclose(r.area, want[k].area, abs_tol=1e-6)
     assert {r.relation for r in want.values()} == {"inside", "outside", "straddles"}
