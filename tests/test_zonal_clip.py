@@ -141,3 +141,12 @@ def test_grid_of_edges_gives_the_same_clip_as_the_whole_mask(spark):
         k = (r.request_id, r.fid)
         assert r.relation == want[k].relation and math.isclose(r.area, want[k].area, abs_tol=1e-6)
     assert {r.relation for r in want.values()} == {"inside", "outside", "straddles"}
+
+
+def test_cells_of_overlapping_outlines_come_once(spark):
+    sp = spark.createDataFrame(
+        [("a", 0, 1, 4), ("a", 0, 3, 6), ("a", 0, 1, 4), ("a", 1, 2, 2), ("b", 0, 0, 1)],
+        "nl_name STRING, row INT, c0 INT, c1 INT",
+    )
+    cells = [tuple(r) for r in RZ.united_cells(sp, ["nl_name"]).collect()]
+    assert sorted(cells) == [("a", 0, c) for c in range(1, 7)] + [("a", 1, 2), ("b", 0, 0), ("b", 0, 1)]
