@@ -144,6 +144,33 @@ def test_grid_of_edges_gives_the_same_clip_as_the_whole_mask(spark):
     assert {r.relation for r in want.values()} == {"inside", "outside", "straddles"}
 
 
+def test_only_footprints_that_an_edge_may_enter_are_cut(spark):
+    rng = np.random.default_rng(5)
+    tilted = [(0, 40), (170, 0), (230, 150), (120, 130), (60, 220)]
+    hole = ring((90, 60), (100, 90), (130, 80))
+    outl = spark.createDataFrame(
+        [(1, [[ring(*tilted), hole]]), (1, [[ring((100, 70), (300, 70.0001), (300, 100), (100, 100))]])],
+        f"request_id BIGINT, geom {G.MPOLY}",
+    )
+    masks = C.mask_from_outlines(outl, "request_id")
+    made = []
+    for k in range(600):
+        x, y = map(float, rng.uniform(-40, 320, 2))
+        made.append((1, k, [[ring((x, y), (x + 9, y + 2), (x + 7, y + 10), (x - 2, y + 8))]]))
+    b = spark.createDataFrame(made, f"request_id BIGINT, fid BIGINT, geom {G.MPOLY}")
+    want = {r.fid: r for r in C.clip_to_mask(b.join(masks, "request_id")).collect() if r.relation != "outside"}
+    files = b.select("fid", "geom", F.lit("s").alias("sheet"))
+    wanted = spark.createDataFrame([(1, "s")], "request_id BIGINT, sheet STRING")
+    rows = C.clip_met(files, wanted, masks, "request_id", ["sheet"]).collect()
+    got = {r.fid: r for r in rows if r.relation != "outside"}
+    assert set(got) == set(want) and len(rows) < 400
+    for k, r in got.items():
+        assert r.relation == want[k].relation, k
+        assert math.isclose(r.area, want[k].area, abs_tol=1e-6) and math.isclose(r.full_area, want[k].full_area)
+    inside = [r for r in got.values() if r.relation == "inside"]
+    assert sum(r.clip_geom is None for r in inside) > len(inside) / 2
+
+
 def test_cells_of_overlapping_outlines_come_once(spark):
     sp = spark.createDataFrame(
         [("a", 0, 1, 4), ("a", 0, 3, 6), ("a", 0, 1, 4), ("a", 1, 2, 2), ("b", 0, 0, 1)],
