@@ -34,6 +34,16 @@ def test_finished_names_are_kept_and_broken_ones_replaced(spark):
     assert sorted(map(tuple, CM.write_new_names(more, out).collect())) == [("007", 1), ("007", 1), ("b", 2)]
 
 
+def test_names_with_few_rows_are_written_by_several_tasks(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = spark.range(0, 40).selectExpr("concat('n', id) AS nl_name", "id AS v")
+    CM.replace_names(rows.groupBy("nl_name").sum("v").withColumnRenamed("sum(v)", "v"), out, few_rows=True)
+    written = spark.read.parquet(out)
+    assert sorted((r.nl_name, r.v) for r in written.collect()) == sorted((f"n{k}", k) for k in range(40))
+    files = [f.rsplit("/", 1)[1] for f in written.inputFiles()]
+    assert len(files) == 40 and len({f.split("-")[1] for f in files}) > 4
+
+
 def test_terrain_is_found_by_position(spark):
     meta = spark.createDataFrame(
         [("n", "dsm_05m", 0.0, 4.0, 1.0, -1.0, 4, 3, None, 1), ("n", "dtm_05m", 1.0, 4.0, 2.0, -2.0, 1, 1, None, 1)],
