@@ -1,10 +1,12 @@
 """Outputs written per name, the 3-D model, refreshed heights and the whole workflow."""
 
 import tempfile
+from types import SimpleNamespace
 
 import pytest
 
 from conftest import normalise
+from roofline.functions import geometry as G
 from roofline.operators import chm as CH
 from roofline.plans import commits as CM
 from roofline.plans import outputs as O
@@ -55,6 +57,20 @@ def test_terrain_is_found_by_position(spark):
     assert got == {0: [None, 7.0, 7.0], 1: [None, 7.0, 7.0]}
 
 
+def test_map_centre_counts_a_repeated_place_once(spark):
+    def square(x, y, w):
+        return [[[(x, y), (x + w, y), (x + w, y + w), (x, y + w), (x, y)]]]
+
+    shapes = spark.createDataFrame(
+        [("a", square(0.0, 0.0, 2.0)), ("a", square(0.0, 0.0, 2.0)), ("a", square(4.0, 2.0, 2.0)),
+         ("a", square(9.0, 9.0, 0.0)), ("b", square(1.0, 1.0, 0.0))],
+        f"nl_name string, geom_wgs84 {G.MPOLY}",
+    )
+    wf = SimpleNamespace(estimated=shapes, lonlat=lambda footprints: footprints)
+    got = sorted(map(tuple, O.map_centres(wf).collect()))
+    assert got == [("a", 3.0, 2.0, 4), ("b", None, None, 1)]
+
+
 def test_blocks_prefer_measured_heights(spark):
     rows = spark.createDataFrame(
         [
