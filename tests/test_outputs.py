@@ -8,6 +8,7 @@ import pytest
 from conftest import normalise
 from roofline.functions import geometry as G
 from roofline.operators import chm as CH
+from roofline.operators import fill as FI
 from roofline.plans import commits as CM
 from roofline.plans import outputs as O
 from roofline.plans.heights import read_estimates
@@ -87,11 +88,14 @@ def test_blocks_prefer_measured_heights(spark):
     ]
 
 
-def test_model_and_grids_cover_what_was_estimated(spark, folder, wf):
+def test_model_and_grids_cover_what_was_estimated(spark, folder, wf, monkeypatch):
     ids = {r.identificatie for r in wf.zonal.collect() if r.identificatie.strip()}
     model = O.block_model(spark, folder).collect()
     assert len(model) == len(ids) and {r.identificatie for r in model} == ids
+    fills, fill = [], FI.fill_terrain
+    monkeypatch.setattr(FI, "fill_terrain", lambda *a: fills.append(a) or fill(*a))
     grids = O.written_raster_grids(spark, folder).collect()
+    assert len(fills) == 1
     heights = {r.nl_name for r in wf.chm_names.collect()}
     assert {r.nl_name for r in grids if r["product"] == "height"} == heights
     assert len({(r.nl_name, r["product"]) for r in grids}) == len(grids)
