@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from roofline.functions import geometry as G
+from roofline.functions import polygon as P
 from roofline.operators import clip as C
 from roofline.operators import rasterize as RZ
 from roofline.operators import zonal as Z
@@ -178,3 +179,29 @@ def test_cells_of_overlapping_outlines_come_once(spark):
     )
     cells = [tuple(r) for r in RZ.united_cells(sp, ["nl_name"]).collect()]
     assert sorted(cells) == [("a", 0, c) for c in range(1, 7)] + [("a", 1, 2), ("b", 0, 0), ("b", 0, 1)]
+
+
+def test_a_ring_that_one_edge_cuts_in_two_skips_the_general_intersection(monkeypatch):
+    rng = np.random.default_rng(3)
+    shapes = [np.array(s, float) for s in (
+        [(0, 0), (9, 0), (9, 6), (0, 6)], [(0, 0), (8, 0), (8, 3), (4, 3), (4, 9), (0, 9)],
+    )]
+    # Two parts of a mask, side by side; only the left one reaches the rings.
+    far = [np.array([(50, -60), (70, -60), (70, 60), (50, 60)], float)]
+    general, skipped = P._clip_oriented, 0
+    for k in range(200):
+        a, shift = rng.uniform(0, 2 * np.pi), rng.uniform(-3, 8, 2)
+        turn = np.array([[np.cos(a), -np.sin(a)], [np.sin(a), np.cos(a)]])
+        near = [np.array([(0, -30), (0, 30), (-30, 30), (-30, -30)], float) @ turn.T + shift]
+        edges, part = P.polygon_edges([near, far])
+        ring = shapes[k % 2]
+        found = P._cut_by_one_edge(ring, edges.copy(), part)
+        if found is not None:
+            skipped += 1
+            wanted = general([[ring]], edges.copy(), part)
+            assert [[r.tolist() for r in p] for p in found] == [[r.tolist() for r in p] for p in wanted]
+    assert skipped > 50
+
+    monkeypatch.setattr(P, "_clip_oriented", None)
+    edges, part = P.polygon_edges([[np.array([(-30, -30), (4, -30), (4, 30), (-30, 30)], float)], far])
+    assert P.intersect_edges([[shapes[0]]], edges, part)[1] == 24
